@@ -40,14 +40,19 @@ def minimum(column: str) -> Metric:
 METRICS = {"row_count": row_count, "missing_count": missing_count, "min": minimum}
 
 
-def metric(kind: str, column: str | None = None) -> Metric:
-    """The metric named ``kind`` (``row_count``, ``missing_count`` or ``min``)."""
+def validate_metric(kind: str, column: str | None = None) -> None:
+    """Raise ValueError unless ``kind`` is a known metric with the column it needs."""
     if kind not in METRICS:
         raise ValueError(f"unknown metric {kind!r}; expected one of {sorted(METRICS)}")
+    if kind != "row_count" and not column:
+        raise ValueError(f"metric {kind!r} needs a column")
+
+
+def metric(kind: str, column: str | None = None) -> Metric:
+    """The metric named ``kind`` (``row_count``, ``missing_count`` or ``min``)."""
+    validate_metric(kind, column)
     if kind == "row_count":
         return row_count()
-    if not column:
-        raise ValueError(f"metric {kind!r} needs a column")
     return METRICS[kind](column)
 
 

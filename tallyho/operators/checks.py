@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.operators.aggregates import metric
+from tallyho.operators.aggregates import metric, validate_metric
 
 OPS = (">", "=", "<")
 STATUSES = ("PASSED", "FAILED", "WARNED")
@@ -57,7 +57,7 @@ class Check:
             raise ValueError(f"check {self.name!r}: unknown comparison {self.op!r}")
         if self.severity not in ("fail", "warn"):
             raise ValueError(f"check {self.name!r}: unknown severity {self.severity!r}")
-        metric(self.metric, self.column)
+        validate_metric(self.metric, self.column)
 
     def metric_column(self) -> Column:
         return metric(self.metric, self.column).column

@@ -91,6 +91,16 @@ def suite_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarise_suites(suite_results(spark, tables_dir), key="suite")
 
 
+SUITE_REPORTS_SQL = (
+    "SELECT suite, CASE WHEN COUNT(*) FILTER (WHERE status = 'PASSED') = COUNT(*) THEN 'SUCCESS' ELSE 'FAILED' END AS status, "
+    "CAST(CASE WHEN COUNT(*) FILTER (WHERE status = 'PASSED') = COUNT(*) THEN 0 ELSE 1 END AS INTEGER) AS exit_code, "
+    "COUNT(*) AS total_checks, COUNT(*) FILTER (WHERE status = 'PASSED') AS passed, "
+    "COUNT(*) FILTER (WHERE status = 'FAILED') AS failed, COUNT(*) FILTER (WHERE status = 'WARNED') AS warnings, "
+    "list({'name': name, 'status': status, 'actual': CASE WHEN status <> 'PASSED' THEN CAST(actual AS VARCHAR) END} "
+    f"ORDER BY ordinal) AS checks FROM ({SUITE_RESULTS_SQL}) GROUP BY suite"
+)
+
+
 def bronze_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL count per column of ``bronze_sales``, in one scan."""
     return missing_by_column(read_table(spark, tables_dir, "bronze_sales"), ["customer", "quantity"])
@@ -139,6 +149,13 @@ def suite_report_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+SUITE_REPORT_STORE_SQL = " UNION ALL ".join(
+    f"SELECT '{run}-' || suite AS run_id, suite AS pipeline, status, exit_code, total_checks, passed, failed, "
+    f"warnings, checks FROM ({SUITE_REPORTS_SQL})"
+    for run in ("r1", "r2")
+)
+
+
 def bronze_quality_job(
     spark: SparkSession,
     path: str,

@@ -34,6 +34,14 @@ def customer_sales_totals(orders: DataFrame) -> DataFrame:
     return sum_by(typed, "customer_name", "quantity", TOTAL_COLUMN)
 
 
+# Customer totals of the order-line export: empty and NULL names are one group.
+CUSTOMER_SALES_ETL_SQL = (
+    "SELECT NULLIF(customer_name, '') AS customer_name, SUM("
+    + lenient_double_sql("quantity")
+    + ") AS per_customer_sales_quantity FROM order_lines GROUP BY 1"
+)
+
+
 def customer_sales_etl(
     spark: SparkSession,
     src: str,
@@ -63,6 +71,14 @@ def csv_readback(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# The totals as read back from the CSV: names trimmed of outer blanks and
+# tabs, NULL when empty; one row per written total.
+CSV_READBACK_SQL = (
+    "SELECT NULLIF(trim(customer_name, ' ' || chr(9)), '') AS customer_name, per_customer_sales_quantity "
+    f"FROM ({CUSTOMER_SALES_ETL_SQL})"
+)
+
+
 def order_lines_as_read(lines: DataFrame) -> DataFrame:
     """Order lines as the CSV job sees them: empty names NULL, quantity read leniently."""
     return lines.select(
@@ -115,6 +131,20 @@ def column_listing(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(column_renames(df.columns), schema)
 
 
+ORDER_LINE_COLUMNS_SQL = (
+    "SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS original, "
+    "replace(lower(column_name), ' ', '_') AS normalized FROM information_schema.columns "
+    "WHERE table_name = 'order_lines'"
+)
+
+# The order lines as read from their CSV export: empty text reads as NULL.
+CSV_SCAN_SQL = (
+    "SELECT order_id, NULLIF(order_date, '') AS order_date, NULLIF(customer_name, '') AS customer_name, "
+    "NULLIF(product, '') AS product, NULLIF(quantity, '') AS quantity, NULLIF(unit_price, '') AS unit_price, "
+    "NULLIF(notes, '') AS notes FROM order_lines"
+)
+
+
 def order_line_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalised names of the ``order_lines`` columns, in order."""
     return column_listing(spark, read_table(spark, tables_dir, "order_lines"))
@@ -129,10 +159,3 @@ BRONZE_CUSTOMER_TOTALS_SQL = (
     'SELECT customer, COUNT(*) AS "rows", CAST(SUM(quantity) AS BIGINT) AS total_quantity '
     "FROM bronze_sales GROUP BY customer"
 )
-
-# Customer totals of the order-line export: empty and NULL names are one group.
-CUSTOMER_SALES_ETL_SQL = (
-    "SELECT NULLIF(customer_name, '') AS customer_name, SUM("
-    + lenient_double_sql("quantity")
-    + ") AS per_customer_sales_quantity FROM order_lines GROUP BY 1"
-)

@@ -40,7 +40,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is one row whatever its content, so unreadable files survive to
     be flagged downstream.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
