@@ -137,3 +137,13 @@ def test_quality_job_passes_clean_bronze(spark, scratch):
     report = bronze_quality_job(spark, sink, os.path.join(scratch, "reports"), "run-8", snapshot_table="sales_t2").first()
     assert (report.status, report.exit_code, report.passed) == ("SUCCESS", 0, 4)
     assert len(report.execution_time) == 19 and report.duration_seconds >= 0
+
+
+def test_snapshot_load_twice_gives_the_same_table(spark, scratch):
+    from tallyho.plans.quality import snapshot_load
+
+    sink = _sink(spark, scratch, [("a", 5), ("a", 5), (None, None)])
+    table_dir = os.path.join(scratch, "snap")
+    assert snapshot_load(spark, sink, "sales_t3", table_dir).first().rows_loaded == 3
+    assert snapshot_load(spark, sink, "sales_t3", table_dir).first().rows_loaded == 3
+    assert spark.table("sales_t3").schema.simpleString() == "struct<customer:string,quantity:int>"
