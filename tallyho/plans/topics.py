@@ -10,7 +10,6 @@ sinks and checkpoints go to a new folder under the session's scratch root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyho.functions.json_codec import encode_json, parse_sales
 from tallyho.operators.preview import preview
@@ -146,7 +145,3 @@ STREAMED_CUSTOMER_TOTALS_SQL = (
     + ") GROUP BY customer"
 )
 
-
-def message_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Helper view: the raw topic rows, in the envelope schema."""
-    return read_table(spark, tables_dir, "topic_messages").select(*[F.col(f.name) for f in ENVELOPE_SCHEMA.fields])
