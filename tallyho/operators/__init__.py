@@ -33,7 +33,7 @@ from tallyho.operators.reports import (
     scan_report_files,
     summarise_suites,
 )
-from tallyho.operators.topics import message_null_profile, topic_partition_stats
+from tallyho.operators.topics import message_null_profile, replayed_messages, topic_partition_stats
 
 __all__ = [
     "DEFAULT_CHECKS",
@@ -57,6 +57,7 @@ __all__ = [
     "missing_count",
     "preview",
     "report_checks",
+    "replayed_messages",
     "report_consistency",
     "retried_runs",
     "row_count",

@@ -37,3 +37,19 @@ def message_null_profile(messages: DataFrame) -> DataFrame:
         F.count_if(quantity_null).alias("quantity_missing"),
         F.count_if(customer_null & quantity_null).alias("both_missing"),
     )
+
+
+def replayed_messages(messages: DataFrame) -> DataFrame:
+    """Per (topic, partition): messages, distinct rows, and replays (exact repeats).
+
+    A replay is a delivered row equal in every envelope field and payload to
+    another delivered row, as a consumer restarted before committing would
+    see. The rows are first counted per exact copy, so the per-partition step
+    aggregates one row per distinct message.
+    """
+    envelope = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    copies = messages.groupBy(*envelope).agg(F.count(F.lit(1)).alias("_n"))
+    per_partition = copies.groupBy("topic", "partition").agg(
+        F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_partition.withColumn("replays", F.col("messages") - F.col("distinct_rows"))

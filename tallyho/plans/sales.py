@@ -159,3 +159,57 @@ BRONZE_CUSTOMER_TOTALS_SQL = (
     'SELECT customer, COUNT(*) AS "rows", CAST(SUM(quantity) AS BIGINT) AS total_quantity '
     "FROM bronze_sales GROUP BY customer"
 )
+
+
+def _cleaned_name(name):
+    # Outer blanks removed and inner runs of blanks collapsed to one space.
+    return F.regexp_replace(F.regexp_replace(name, r"^\s+|\s+$", ""), r"\s+", " ")
+
+
+def name_variants(lines: DataFrame, column: str = "customer_name") -> DataFrame:
+    """Spellings of one customer name that differ only by blanks, case or Unicode form.
+
+    Names are compared after trimming and collapsing blanks, under the ICU
+    ``UNICODE_CI`` collation, which ignores case and treats composed and
+    decomposed characters as equal. One row per spelling that has at least one
+    other variant: customer_key (the group's smallest spelling), spelling,
+    lines (with that exact spelling), variants (spellings in the group) and
+    group_lines. Such variants split a customer's totals in the CSV job, which
+    compares names exactly.
+
+    Lines are first counted per exact spelling (partially aggregated, so a
+    customer holding a large share of the lines costs one row per spelling and
+    task); only the distinct spellings are then compared under the collation.
+    """
+    name = F.col(column)
+    # Exact spellings first: a binary hash aggregate over the lines. The
+    # collation (costly per value) then runs on distinct spellings only.
+    spellings = lines.where(name.isNotNull()).groupBy(name.alias("spelling")).agg(F.count(F.lit(1)).alias("lines"))
+    cleaned = _cleaned_name(F.col("spelling"))
+    per_spelling = spellings.where(cleaned != "").withColumn("_key", F.collate(cleaned, "UNICODE_CI"))
+    groups = (
+        per_spelling.groupBy("_key")
+        .agg(
+            F.min("spelling").alias("customer_key"),
+            F.count(F.lit(1)).alias("variants"),
+            F.sum("lines").alias("group_lines"),
+        )
+        .where(F.col("variants") > 1)
+    )
+    return per_spelling.join(groups, "_key").select("customer_key", "spelling", "lines", "variants", "group_lines")
+
+
+def customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer names of ``order_lines`` written in more than one way."""
+    return name_variants(read_table(spark, tables_dir, "order_lines"))
+
+
+_CLEANED_NAME_SQL = "regexp_replace(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+CUSTOMER_NAME_VARIANTS_SQL = (
+    f"WITH per AS (SELECT lower(nfc_normalize({_CLEANED_NAME_SQL})) AS k, customer_name AS spelling, "
+    "COUNT(*) AS lines FROM order_lines WHERE customer_name IS NOT NULL "
+    f"AND {_CLEANED_NAME_SQL} <> '' GROUP BY 1, 2), "
+    "g AS (SELECT k, MIN(spelling) AS customer_key, COUNT(*) AS variants, SUM(lines) AS group_lines "
+    "FROM per GROUP BY k HAVING COUNT(*) > 1) "
+    "SELECT customer_key, spelling, lines, variants, CAST(group_lines AS BIGINT) AS group_lines FROM per JOIN g USING (k)"
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.functions.json_codec import encode_json, parse_sales
 from tallyho.operators.preview import preview
-from tallyho.operators.topics import message_null_profile, topic_partition_stats
+from tallyho.operators.topics import message_null_profile, replayed_messages, topic_partition_stats
 from tallyho.plans.tables import read_table, table_path
 from tallyho.schemas import ENVELOPE_SCHEMA
 from tallyho.session import new_run_dir
@@ -90,6 +90,18 @@ PARTITION_LOG_STATS_SQL = (
 )
 
 
+def partition_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, how many delivered rows exactly repeat another."""
+    return replayed_messages(read_table(spark, tables_dir, "topic_messages"))
+
+
+PARTITION_REPLAYS_SQL = (
+    'SELECT topic, "partition", CAST(SUM(n) AS BIGINT) AS messages, COUNT(*) AS distinct_rows, '
+    'CAST(SUM(n) - COUNT(*) AS BIGINT) AS replays FROM (SELECT topic, "partition", key, value, "offset", '
+    '"timestamp", timestampType, COUNT(*) AS n FROM topic_messages GROUP BY ALL) GROUP BY topic, "partition"'
+)
+
+
 def first_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 messages by timestamp, partition and offset, for display."""
     return preview(read_table(spark, tables_dir, "topic_messages"), 20, order_by=list(MESSAGE_ORDER))

@@ -12,6 +12,8 @@ CASES = [
     (sales.quantity_cast_failures, sales.QUANTITY_CAST_FAILURES_SQL),
     (sales.bronze_customer_totals, sales.BRONZE_CUSTOMER_TOTALS_SQL),
     (sales.order_line_columns, sales.ORDER_LINE_COLUMNS_SQL),
+    (sales.customer_name_variants, sales.CUSTOMER_NAME_VARIANTS_SQL),
+    (topics.partition_replays, topics.PARTITION_REPLAYS_SQL),
     (topics.parsed_messages, topics.PARSED_MESSAGES_SQL),
     (topics.partition_null_profile, topics.PARTITION_NULL_PROFILE_SQL),
     (topics.partition_log_stats, topics.PARTITION_LOG_STATS_SQL),
