@@ -33,8 +33,12 @@ def missing_count(column: str) -> Metric:
 
 
 def minimum(column: str) -> Metric:
-    """Smallest non-NULL value; NaN ranks above every number; NULL over no values."""
-    return Metric(f"min({column})", F.min(F.col(column).cast("double")))
+    """Smallest non-NULL value; NaN ranks above every number; NULL over no values.
+
+    Values are compared as doubles; text that is not a number counts as NULL
+    rather than failing the scan.
+    """
+    return Metric(f"min({column})", F.min(F.col(column).try_cast("double")))
 
 
 METRICS = {"row_count": row_count, "missing_count": missing_count, "min": minimum}
