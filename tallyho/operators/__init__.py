@@ -33,7 +33,7 @@ from tallyho.operators.reports import (
     scan_report_files,
     summarise_suites,
 )
-from tallyho.operators.topics import message_null_profile, replayed_messages, topic_partition_stats
+from tallyho.operators.topics import late_messages, message_null_profile, replayed_messages, topic_partition_stats
 
 __all__ = [
     "DEFAULT_CHECKS",
@@ -49,6 +49,7 @@ __all__ = [
     "evaluate_rules",
     "failed_checks",
     "latest_report_per_pipeline",
+    "late_messages",
     "measure_targets",
     "message_null_profile",
     "metric",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.json_codec import parse_sales
@@ -53,3 +53,45 @@ def replayed_messages(messages: DataFrame) -> DataFrame:
         F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return per_partition.withColumn("replays", F.col("messages") - F.col("distinct_rows"))
+
+
+def late_messages(messages: DataFrame, bucket_width: int = 1_000_000) -> DataFrame:
+    """Messages created earlier than a message already delivered before them.
+
+    Within each (topic, partition), a message is late when its ``timestamp`` is
+    earlier than the latest ``timestamp`` among messages at strictly lower
+    offsets. Returns topic, partition, offset, timestamp, latest_before and
+    seconds_late for every late message (replays of a late message included).
+
+    A topic partition can be arbitrarily large, so no window spans one. Offsets
+    are cut into buckets of ``bucket_width``; the latest time before each
+    bucket comes from a prefix maximum over the small per-bucket table, and the
+    running maximum inside a bucket is a window over at most ``bucket_width``
+    offsets. The result is the same for any bucket width.
+    """
+    keys = ["topic", "partition"]
+    rows = messages.select(*keys, "offset", "timestamp").withColumn(
+        "_bucket", F.floor(F.col("offset") / F.lit(bucket_width)).cast("long")
+    )
+    lower_offsets = (
+        Window.partitionBy(*keys, "_bucket").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    # The messages are shuffled once, on (topic, partition, bucket). The bucket
+    # maxima are aggregated partially before their own shuffle, so that branch
+    # moves one row per bucket and task.
+    within = rows.withColumn("_within", F.max("timestamp").over(lower_offsets))
+    per_bucket = within.groupBy(*keys, "_bucket").agg(F.max("timestamp").alias("_bucket_max"))
+    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before_bucket = per_bucket.select(
+        *keys, "_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before_bucket")
+    )
+    joined = within.join(before_bucket, [*keys, "_bucket"], "left")
+    latest = F.greatest(F.col("_within"), F.col("_before_bucket"))
+    late = joined.withColumn("latest_before", latest).where(F.col("timestamp") < F.col("latest_before"))
+    return late.select(
+        *keys,
+        "offset",
+        "timestamp",
+        "latest_before",
+        ((F.unix_micros("latest_before") - F.unix_micros("timestamp")) / F.lit(1e6)).alias("seconds_late"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.functions.json_codec import encode_json, parse_sales
 from tallyho.operators.preview import preview
-from tallyho.operators.topics import message_null_profile, replayed_messages, topic_partition_stats
+from tallyho.operators.topics import late_messages, message_null_profile, replayed_messages, topic_partition_stats
 from tallyho.plans.tables import read_table, table_path
 from tallyho.schemas import ENVELOPE_SCHEMA
 from tallyho.session import new_run_dir
@@ -102,6 +102,20 @@ PARTITION_REPLAYS_SQL = (
 )
 
 
+def partition_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages created earlier than one already delivered at a lower offset of their partition."""
+    return late_messages(read_table(spark, tables_dir, "topic_messages"))
+
+
+PARTITION_LATE_MESSAGES_SQL = (
+    'SELECT topic, "partition", "offset", "timestamp", latest_before, '
+    'CAST(epoch_us(latest_before) - epoch_us("timestamp") AS DOUBLE) / 1e6 AS seconds_late FROM ('
+    'SELECT *, MAX("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset" '
+    'RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM topic_messages) '
+    'WHERE "timestamp" < latest_before'
+)
+
+
 def first_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 messages by timestamp, partition and offset, for display."""
     return preview(read_table(spark, tables_dir, "topic_messages"), 20, order_by=list(MESSAGE_ORDER))

@@ -14,6 +14,7 @@ CASES = [
     (sales.order_line_columns, sales.ORDER_LINE_COLUMNS_SQL),
     (sales.customer_name_variants, sales.CUSTOMER_NAME_VARIANTS_SQL),
     (topics.partition_replays, topics.PARTITION_REPLAYS_SQL),
+    (topics.partition_late_messages, topics.PARTITION_LATE_MESSAGES_SQL),
     (topics.parsed_messages, topics.PARSED_MESSAGES_SQL),
     (topics.partition_null_profile, topics.PARTITION_NULL_PROFILE_SQL),
     (topics.partition_log_stats, topics.PARTITION_LOG_STATS_SQL),
@@ -68,3 +69,11 @@ def test_quality_gate_over_stored_reports_raises_for_failed_run(spark, tables_di
         reports.gate_run(spark, tables_dir, failed.run_id)
     passed = reports.run_verdicts(spark, tables_dir).where("passed").first()
     assert reports.gate_run(spark, tables_dir, passed.run_id).first().passed is True
+
+
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_late_messages_do_not_depend_on_bucket_width(spark, tables_dir, width):
+    from tallyho.operators import late_messages
+
+    messages = spark.read.parquet(f"{tables_dir}/topic_messages.parquet")
+    assert spark_bag(late_messages(messages, width)) == duck_bag(tables_dir, topics.PARTITION_LATE_MESSAGES_SQL)
