@@ -8,11 +8,17 @@ from tallyho.streaming.ingest import (
     sales_ingest,
     serve_ingest,
 )
-from tallyho.streaming.totals import read_customer_totals, running_totals, stream_customer_totals
+from tallyho.streaming.totals import (
+    compact_customer_totals,
+    read_customer_totals,
+    running_totals,
+    stream_customer_totals,
+)
 
 __all__ = [
     "CheckpointMismatch",
     "append_stream",
+    "compact_customer_totals",
     "guard_checkpoint",
     "read_customer_totals",
     "run_until_idle",

@@ -3,9 +3,13 @@
 A streaming aggregation keeps, per parsed customer, the message count and the
 64-bit quantity total in the state store (inside the checkpoint), so a restart
 continues the totals. Each micro-batch emits only the customers it changed
-(update mode) and appends them, tagged with the batch id, to a changelog
-folder. The current totals are the latest entry per customer; a batch replayed
-after a failure re-appends identical rows, which the read collapses.
+(update mode) and appends them to a changelog folder partitioned by batch id.
+The current totals are the latest entry per customer; a batch replayed after a
+failure re-appends identical rows, which the read collapses.
+
+A long-lived stream's changelog keeps growing, so :func:`compact_customer_totals`
+writes the current totals as a snapshot; reads that start from a snapshot only
+scan the changelog partitions of later batches.
 
 For very many customers, use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) and size
@@ -53,7 +57,8 @@ def stream_customer_totals(
     totals = running_totals(parse_sales(read_topic(spark, topic, streaming=True)))
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changelog)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(changelog)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(append_changes).option(
         "checkpointLocation", checkpoint
@@ -65,9 +70,7 @@ def stream_customer_totals(
     return writer.start()
 
 
-def read_customer_totals(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current totals: the entry of the latest batch for each customer."""
-    changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog)
+def _latest_per_customer(changes: DataFrame) -> DataFrame:
     latest = changes.groupBy("customer").agg(
         F.max(F.struct("batch_id", "messages", "total_quantity")).alias("_l")
     )
@@ -75,4 +78,30 @@ def read_customer_totals(spark: SparkSession, changelog: str) -> DataFrame:
         "customer",
         F.col("_l.messages").alias("messages"),
         F.col("_l.total_quantity").alias("total_quantity"),
+        F.col("_l.batch_id").alias("batch_id"),
     )
+
+
+def _changes_since(spark: SparkSession, changelog: str, snapshot: str | None) -> DataFrame:
+    changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog)
+    if snapshot is None:
+        return changes
+    snap = spark.read.schema(CHANGELOG_SCHEMA).parquet(snapshot)
+    covered = snap.agg(F.max("batch_id").alias("b")).first().b
+    if covered is None:
+        return changes
+    # batch_id is the changelog's partition column, so this filter prunes folders.
+    return snap.unionByName(changes.where(F.col("batch_id") > F.lit(covered)))
+
+
+def read_customer_totals(spark: SparkSession, changelog: str, snapshot: str | None = None) -> DataFrame:
+    """Current totals: the latest entry per customer, optionally starting from a snapshot."""
+    return _latest_per_customer(_changes_since(spark, changelog, snapshot)).drop("batch_id")
+
+
+def compact_customer_totals(
+    spark: SparkSession, changelog: str, snapshot_path: str, previous_snapshot: str | None = None
+) -> str:
+    """Write the current totals, with the batch each came from, as a new snapshot folder."""
+    _latest_per_customer(_changes_since(spark, changelog, previous_snapshot)).write.parquet(snapshot_path)
+    return snapshot_path

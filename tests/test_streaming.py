@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyho.functions import derive_sales, encode_json
 from tallyho.sources import FileTopic, KafkaTopic, id_range, read_bronze, read_files, read_topic, write_topic
-from tallyho.streaming import CheckpointMismatch, read_customer_totals, run_until_idle, sales_ingest, stream_customer_totals
+from tallyho.streaming import (
+    CheckpointMismatch,
+    compact_customer_totals,
+    read_customer_totals,
+    run_until_idle,
+    sales_ingest,
+    stream_customer_totals,
+)
 
 
 def publish_demo(spark, topic):
@@ -78,3 +85,19 @@ def test_kafka_options_map_the_topic_settings():
         "maxOffsetsPerTrigger": "1000",
     }
     assert topic.sink_options() == {"kafka.bootstrap.servers": "broker:9092", "topic": "sales_topic"}
+
+
+def test_compacted_totals_equal_the_full_changelog(spark, scratch):
+    topic = FileTopic(os.path.join(scratch, "topic"))
+    changelog, ck = f"{scratch}/changes", f"{scratch}/ck"
+    publish_demo(spark, topic)
+    run_until_idle(stream_customer_totals(spark, topic, changelog, ck, available_now=True))
+    first = compact_customer_totals(spark, changelog, f"{scratch}/snap-1")
+    publish_demo(spark, topic)
+    write_topic(spark.createDataFrame([(bytearray(b'{"customer": "New", "quantity": 1}'),)], "value binary"), topic)
+    run_until_idle(stream_customer_totals(spark, topic, changelog, ck, available_now=True))
+    second = compact_customer_totals(spark, changelog, f"{scratch}/snap-2", previous_snapshot=first)
+    full = sorted(map(tuple, read_customer_totals(spark, changelog).collect()), key=repr)
+    assert sorted(map(tuple, read_customer_totals(spark, changelog, snapshot=first).collect()), key=repr) == full
+    assert sorted(map(tuple, read_customer_totals(spark, changelog, snapshot=second).collect()), key=repr) == full
+    assert ("New", 1, 1) in full and ("Customer_0", 66, 33660) in full
