@@ -77,3 +77,11 @@ def test_late_messages_do_not_depend_on_bucket_width(spark, tables_dir, width):
 
     messages = spark.read.parquet(f"{tables_dir}/topic_messages.parquet")
     assert spark_bag(late_messages(messages, width)) == duck_bag(tables_dir, topics.PARTITION_LATE_MESSAGES_SQL)
+
+
+def test_stream_totals_equal_batch_totals_of_the_ingest(spark, tables_dir):
+    from tallyho.operators import customer_totals
+
+    streamed = topics.streamed_customer_totals(spark, tables_dir)
+    landed = customer_totals(topics.ingest_topic(spark, tables_dir), "customer", "messages", "total_quantity")
+    assert spark_bag(streamed) == spark_bag(landed)

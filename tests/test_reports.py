@@ -147,3 +147,13 @@ def test_snapshot_load_twice_gives_the_same_table(spark, scratch):
     assert snapshot_load(spark, sink, "sales_t3", table_dir).first().rows_loaded == 3
     assert snapshot_load(spark, sink, "sales_t3", table_dir).first().rows_loaded == 3
     assert spark.table("sales_t3").schema.simpleString() == "struct<customer:string,quantity:int>"
+
+
+def test_damaged_store_fails_fast(spark, scratch):
+    store = os.path.join(scratch, "store")
+    spark.createDataFrame([("r1", "SUCCESS")], "run_id string, status string").write.json(store)
+    # A truncated report line, made up for the test.
+    with open(os.path.join(store, "part-broken.json"), "w") as f:
+        f.write('{"run_id": "r2", "status": \n')
+    with pytest.raises(Exception):
+        read_reports(spark, store).collect()

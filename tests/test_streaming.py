@@ -101,3 +101,27 @@ def test_compacted_totals_equal_the_full_changelog(spark, scratch):
     assert sorted(map(tuple, read_customer_totals(spark, changelog, snapshot=first).collect()), key=repr) == full
     assert sorted(map(tuple, read_customer_totals(spark, changelog, snapshot=second).collect()), key=repr) == full
     assert ("New", 1, 1) in full and ("Customer_0", 66, 33660) in full
+
+
+def test_kafka_batch_reads_start_from_the_earliest_offsets():
+    captured = {}
+
+    class Reader:
+        def format(self, name):
+            captured["format"] = name
+            return self
+
+        def options(self, **opts):
+            captured.update(opts)
+            return self
+
+        def load(self):
+            return "frame"
+
+    class Session:
+        read = Reader()
+
+    topic = KafkaTopic("broker:9092", "sales_topic")
+    assert read_topic(Session(), topic, streaming=False) == "frame"
+    assert captured["format"] == "kafka" and captured["startingOffsets"] == "earliest"
+    assert captured["subscribe"] == "sales_topic" and captured["failOnDataLoss"] == "false"
