@@ -68,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     quality.add_argument("path")
     quality.add_argument("--reports", required=True, help="report store folder")
     quality.add_argument("--run-id", required=True)
-    quality.add_argument("--pipeline", default="Purchase2Pay")
+    quality.add_argument("--pipeline", default="bronze_quality")
     quality.add_argument("--table", default="sales")
     quality.add_argument("--table-path")
 

@@ -161,7 +161,7 @@ def bronze_quality_job(
     path: str,
     report_path: str,
     run_id: str,
-    pipeline: str = "Purchase2Pay",
+    pipeline: str = "bronze_quality",
     checks: Sequence[Check] = DEFAULT_CHECKS,
     snapshot_table: str = "sales",
     snapshot_path: str | None = None,

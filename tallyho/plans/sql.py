@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the statements of what the queries return (DuckDB dialect)."""
 
 # Text with the characters Java's String.trim removes (code points 0 to 32)
 # stripped from both ends, as the lenient cast does before parsing.

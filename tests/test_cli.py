@@ -16,7 +16,7 @@ def test_produce_ingest_quality_gate(spark, scratch):
     assert main(["gate", "--reports", reports, "--run-id", "r1"]) == 0
     assert main(["gate", "--reports", reports, "--run-id", "r2"]) == 1
     stored = read_reports(spark, reports).where(F.col("run_id") == "r1").first()
-    assert (stored.status, stored.passed, stored.pipeline) == ("SUCCESS", 4, "Purchase2Pay")
+    assert (stored.status, stored.passed, stored.pipeline) == ("SUCCESS", 4, "bronze_quality")
 
 
 def test_etl_command(spark, scratch):
