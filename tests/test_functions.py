@@ -56,7 +56,8 @@ def test_lenient_double_reads_numbers_and_nulls_the_rest(spark):
             assert value == want, text
 
 
-# Payload cases and the fields they must give (customer, quantity).
+# Payload cases, made up for the test (several deliberately malformed), and the
+# fields they must give (customer, quantity).
 PAYLOADS = [
     ('{"customer":"a","quantity":5}', "a", 5),
     ('{"customer":"a"}', "a", None),
