@@ -157,3 +157,24 @@ def test_damaged_store_fails_fast(spark, scratch):
         f.write('{"run_id": "r2", "status": \n')
     with pytest.raises(Exception):
         read_reports(spark, store).collect()
+
+
+def test_quality_job_on_an_empty_sink_fails_cleanly(spark, scratch):
+    sink = _sink(spark, scratch, [])
+    store = os.path.join(scratch, "reports")
+    with pytest.raises(QualityGateError) as failed:
+        bronze_quality_job(spark, sink, store, "run-empty", snapshot_table="sales_t4")
+    report = failed.value.report.first()
+    assert (report.status, report.passed, report.failed) == ("FAILED", 2, 2)
+    assert [(c.status, c.actual) for c in report.checks] == [
+        ("FAILED", "0.0"), ("PASSED", None), ("PASSED", None), ("FAILED", None)]
+
+
+def test_indented_report_files_read_as_a_store(spark, scratch):
+    store = os.path.join(scratch, "indented")
+    os.makedirs(store)
+    for name, _, body in BODIES[:3]:
+        with open(os.path.join(store, name), "w") as f:
+            f.write(body)
+    got = sorted((r.run_id, r.status) for r in read_reports(spark, store, multiline=True).collect())
+    assert got == [("r1", "SUCCESS"), ("r2", "FAILED"), ("r2", "SUCCESS")]
