@@ -47,14 +47,17 @@ def customer_sales_etl(
     src: str,
     dst: str,
     schema: T.StructType | str | None = None,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Total quantity per customer of the CSV export at ``src``, written to ``dst``.
 
-    Without ``schema`` the export's column types are inferred (one extra pass).
+    Without ``schema`` the export's column types are inferred (one extra pass,
+    over the fraction ``sampling_ratio`` of the rows). The quantity is read
+    leniently whatever type inference gives it.
     The totals are written as CSV with a header, replacing earlier output, and
     returned as a DataFrame.
     """
-    totals = customer_sales_totals(read_csv(spark, src, schema=schema))
+    totals = customer_sales_totals(read_csv(spark, src, schema=schema, sampling_ratio=sampling_ratio))
     write_csv(totals, dst)
     return totals
 

@@ -22,10 +22,12 @@ def read_csv(
     schema: T.StructType | str | None = None,
     multiline: bool = True,
     escape: str = '"',
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read a CSV export with a header row.
 
-    Without ``schema`` the column types are inferred from the data. Quoted
+    Without ``schema`` the column types are inferred from the data, from the
+    fraction ``sampling_ratio`` of its rows (all by default). Quoted
     fields may hold line breaks (``multiline``) and quotes doubled inside them
     (``escape='"'``, as spreadsheet exports write them). Leading and trailing
     blanks of fields are kept; an empty field reads as NULL.
@@ -38,7 +40,7 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
     return reader.csv(path)
 
 
