@@ -178,3 +178,45 @@ def test_indented_report_files_read_as_a_store(spark, scratch):
             f.write(body)
     got = sorted((r.run_id, r.status) for r in read_reports(spark, store, multiline=True).collect())
     assert got == [("r1", "SUCCESS"), ("r2", "FAILED"), ("r2", "SUCCESS")]
+
+
+def _scan(spark, rows):
+    return scan_report_files(spark.createDataFrame(rows, REPORT_FILE_SCHEMA))
+
+
+def test_daily_summary_keeps_valid_times_only(spark):
+    from tallyho.operators import daily_quality_summary
+
+    rows = [
+        (f"{i}.json", T0, '{"execution_time": "%s", "status": %s}' % (t, s))
+        for i, (t, s) in enumerate(
+            [
+                ("2026-01-01 10:00:00", '"SUCCESS"'),
+                ("2026-01-01 23:59:59", '"FAILED"'),
+                ("2026-01-01 12:00:00", "null"),
+                ("2026-01-02 00:00:00", '"success"'),
+                ("2026-02-30 10:00:00", '"SUCCESS"'),
+                ("2026-01-03T10:00:00", '"SUCCESS"'),
+                ("2026-01-03 10:00", '"SUCCESS"'),
+            ]
+        )
+    ]
+    got = {r.day.isoformat(): (r.reports, r.succeeded, r.failed, r.other) for r in daily_quality_summary(_scan(spark, rows)).collect()}
+    assert got == {"2026-01-01": (3, 1, 1, 1), "2026-01-02": (1, 0, 0, 1)}
+
+
+def test_latest_and_retried_break_ties_on_path(spark):
+    from tallyho.operators import latest_report_per_pipeline, retried_runs
+
+    later = T0 + datetime.timedelta(hours=1)
+    rows = [
+        ("a.json", T0, '{"run_id": "r", "pipeline": "p", "status": "FAILED"}'),
+        ("b.json", later, '{"run_id": "r", "pipeline": "p", "status": "SUCCESS"}'),
+        ("c.json", later, '{"run_id": "r", "pipeline": "p"}'),
+    ]
+    scanned = _scan(spark, rows)
+    latest = latest_report_per_pipeline(scanned).first()
+    assert (latest.path, latest.status) == ("c.json", None)
+    retried = retried_runs(scanned).first()
+    assert (retried.files, retried.statuses, retried.last_status) == (3, 2, None)
+    assert (retried.first_modified, retried.last_modified) == (T0, later)
