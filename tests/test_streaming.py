@@ -125,3 +125,18 @@ def test_kafka_batch_reads_start_from_the_earliest_offsets():
     assert read_topic(Session(), topic, streaming=False) == "frame"
     assert captured["format"] == "kafka" and captured["startingOffsets"] == "earliest"
     assert captured["subscribe"] == "sales_topic" and captured["failOnDataLoss"] == "false"
+
+
+def test_running_ingest_picks_up_new_messages(spark, scratch):
+    topic = FileTopic(os.path.join(scratch, "topic"))
+    spark.createDataFrame([], "value binary").write.parquet(topic.path)
+    query = sales_ingest(spark, topic, f"{scratch}/sink", f"{scratch}/ck", processing_time="1 second")
+    try:
+        publish_demo(spark, topic)
+        query.processAllAvailable()
+        assert read_bronze(spark, f"{scratch}/sink").count() == 100
+        publish_demo(spark, topic)
+        query.processAllAvailable()
+        assert read_bronze(spark, f"{scratch}/sink").count() == 200
+    finally:
+        query.stop()
