@@ -8,7 +8,9 @@ event schema): member names match exactly; other members are ignored; an
 absent or null member is NULL; ``customer`` takes any JSON value as its text;
 ``quantity`` is NULL unless a JSON integer within 32 bits, and a bad field
 nulls only itself; NULL, empty, malformed or non-object payloads give an
-all-NULL row. The JSON is parsed once and its fields are then projected.
+all-NULL row, and so does text after the object's closing brace (which the
+JSON parser alone would ignore). The JSON is parsed once and its fields are
+then projected.
 """
 
 from __future__ import annotations
@@ -47,7 +49,8 @@ def parse_sales(df: DataFrame, value: str = "value", keep_payload: bool = False,
     cols = [F.col(c) for c in keep]
     if keep_payload:
         cols.append(payload.alias("payload"))
-    parsed = df.select(*cols, parse_json(payload).alias("_event"))
+    event = F.when(payload.rlike(r"\}\s*$"), parse_json(payload))
+    parsed = df.select(*cols, event.alias("_event"))
     return flatten_struct(parsed, "_event")
 
 

@@ -75,6 +75,8 @@ PAYLOADS = [
     ('{"customer":null,"quantity":null}', None, None),
     ('[{"customer":"a","quantity":5}]', None, None),
     ('{"customer":"a","quantity":', None, None),
+    ('{"customer":"a","quantity":5} trailing', None, None),
+    ('{"customer":"a","quantity":5}\n', "a", 5),
     ("plain text", None, None),
     ("", None, None),
     (None, None, None),
