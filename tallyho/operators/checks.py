@@ -133,6 +133,9 @@ def measure_targets(rules: DataFrame, targets: Mapping[str, DataFrame]) -> DataF
             ]
         )
         parts.append(measured.select(F.inline(rows)))
+    if not parts:
+        schema = "target_table STRING, metric STRING, column_name STRING, actual DOUBLE"
+        return rules.sparkSession.createDataFrame([], schema)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -85,3 +85,19 @@ def test_rollup_counters_add_up(spark):
     assert (s.status, s.exit_code, s.total_checks, s.passed, s.failed, s.warnings) == ("FAILED", 1, 3, 1, 1, 1)
     assert [(c.name, c.status, c.actual) for c in s.checks] == [("a", "PASSED", None), ("b", "FAILED", "2.0"), ("c", "WARNED", None)]
     assert (got["t"].status, got["t"].exit_code) == ("SUCCESS", 0)
+
+
+def test_no_rules_give_no_results(spark):
+    from tallyho.operators import evaluate_rules
+
+    rules = spark.createDataFrame([], CHECK_RULE_SCHEMA)
+    bronze = spark.createDataFrame([("a", 1)], EVENT_SCHEMA)
+    assert evaluate_rules(rules, {"bronze_sales": bronze}).count() == 0
+
+
+def test_rules_naming_an_unknown_table_are_rejected(spark):
+    from tallyho.operators import evaluate_rules
+
+    rules = spark.createDataFrame([("s", "nowhere", 1, "x", "row_count", None, ">", 0.0, "fail")], CHECK_RULE_SCHEMA)
+    with pytest.raises(ValueError, match="nowhere"):
+        evaluate_rules(rules, {"bronze_sales": spark.createDataFrame([], EVENT_SCHEMA)})
