@@ -86,7 +86,9 @@ def customer_totals(
 
 def missing_by_column(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: ``column_name`` and ``missing``, its NULL count, in one scan."""
-    names = list(columns or df.columns)
+    names = list(df.columns if columns is None else columns)
+    if not names:
+        return df.sparkSession.createDataFrame([], "column_name STRING, missing BIGINT")
     counts = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}") for i, c in enumerate(names)])
     rows = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing")) for i, c in enumerate(names)]

@@ -80,6 +80,8 @@ def run_checks(df: DataFrame, checks: Sequence[Check] = DEFAULT_CHECKS) -> DataF
 
     Columns: ordinal INT (1-based order in ``checks``), name, actual DOUBLE, status.
     """
+    if not checks:
+        return df.sparkSession.createDataFrame([], "ordinal INT, name STRING, actual DOUBLE, status STRING")
     aliases: dict[tuple[str, str | None], str] = {}
     for check in checks:
         aliases.setdefault((check.metric, check.column), f"m{len(aliases)}")

@@ -101,3 +101,12 @@ def test_rules_naming_an_unknown_table_are_rejected(spark):
     rules = spark.createDataFrame([("s", "nowhere", 1, "x", "row_count", None, ">", 0.0, "fail")], CHECK_RULE_SCHEMA)
     with pytest.raises(ValueError, match="nowhere"):
         evaluate_rules(rules, {"bronze_sales": spark.createDataFrame([], EVENT_SCHEMA)})
+
+
+def test_empty_suites_and_column_lists(spark):
+    from tallyho.operators import missing_by_column
+
+    bronze = spark.createDataFrame([("a", None)], EVENT_SCHEMA)
+    assert run_checks(bronze, []).count() == 0
+    assert missing_by_column(bronze, []).count() == 0
+    assert {r.column_name: r.missing for r in missing_by_column(bronze).collect()} == {"customer": 0, "quantity": 1}
