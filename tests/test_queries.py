@@ -1,4 +1,4 @@
-"""Each table query against its reference SQL, on the sf0.01 and odd tables."""
+"""Each table query against the SQL statement of its result, on the sf0.01 and odd tables."""
 
 import os
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_query_matches_its_sql(spark, data_root, scale, query, sql):
     tables_dir = os.path.join(data_root, scale)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {scale} tables")
