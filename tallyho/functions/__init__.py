@@ -7,6 +7,7 @@ from tallyho.functions.json_codec import (
     flatten_struct,
     parse_json,
     parse_sales,
+    single_json_value,
 )
 from tallyho.functions.naming import ColumnNameCollision, column_renames, normalize_columns, normalized_name
 from tallyho.functions.sales import derive_sales
@@ -24,4 +25,5 @@ __all__ = [
     "normalized_name",
     "parse_json",
     "parse_sales",
+    "single_json_value",
 ]

@@ -8,9 +8,9 @@ event schema): member names match exactly; other members are ignored; an
 absent or null member is NULL; ``customer`` takes any JSON value as its text;
 ``quantity`` is NULL unless a JSON integer within 32 bits, and a bad field
 nulls only itself; NULL, empty, malformed or non-object payloads give an
-all-NULL row, and so does text after the object's closing brace (which the
-JSON parser alone would ignore). The JSON is parsed once and its fields are
-then projected.
+all-NULL row, and so does text after the object's closing brace, such as a
+second object (the JSON parser alone would ignore it). The JSON is parsed
+once for its fields, after a structural check that the text is one value.
 """
 
 from __future__ import annotations
@@ -27,6 +27,15 @@ def decode_payload(df: DataFrame, column: str = "value", alias: str = "payload")
     return df.select(F.col(column).cast("string").alias(alias))
 
 
+def single_json_value(text: Column) -> Column:
+    """True when ``text`` holds exactly one JSON value and nothing after it.
+
+    Wrapped in brackets, one value makes an array of length one; trailing text
+    or a second value makes it longer or malformed (NULL).
+    """
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
 def parse_json(column: str | Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     """Parse JSON text against ``schema`` without rejecting any row."""
     col = F.col(column) if isinstance(column, str) else column
@@ -49,7 +58,7 @@ def parse_sales(df: DataFrame, value: str = "value", keep_payload: bool = False,
     cols = [F.col(c) for c in keep]
     if keep_payload:
         cols.append(payload.alias("payload"))
-    event = F.when(payload.rlike(r"\}\s*$"), parse_json(payload))
+    event = F.when(single_json_value(payload), parse_json(payload))
     parsed = df.select(*cols, event.alias("_event"))
     return flatten_struct(parsed, "_event")
 

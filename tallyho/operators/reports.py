@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.functions.json_codec import single_json_value
 from tallyho.schemas import REPORT_SCHEMA
 
 
@@ -86,10 +87,7 @@ def build_report(
 
 def readable_json_object(body: Column) -> Column:
     """True when ``body`` parses as one JSON object (indented or on one line)."""
-    return F.coalesce(
-        F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$"),
-        F.lit(False),
-    )
+    return F.coalesce(F.json_object_keys(body).isNotNull() & single_json_value(body), F.lit(False))
 
 
 def scan_report_files(files: DataFrame) -> DataFrame:

@@ -77,6 +77,8 @@ PAYLOADS = [
     ('{"customer":"a","quantity":', None, None),
     ('{"customer":"a","quantity":5} trailing', None, None),
     ('{"customer":"a","quantity":5}\n', "a", 5),
+    ('{"customer":"a","quantity":5}{"customer":"b"}', None, None),
+    ('{"customer":"a}{b","quantity":5}', "a}{b", 5),
     ("plain text", None, None),
     ("", None, None),
     (None, None, None),
