@@ -27,13 +27,19 @@ def decode_payload(df: DataFrame, column: str = "value", alias: str = "payload")
     return df.select(F.col(column).cast("string").alias(alias))
 
 
+# A flat object: one pair of braces and nothing but JSON blanks around it.
+FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"
+
+
 def single_json_value(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing after it.
 
-    Wrapped in brackets, one value makes an array of length one; trailing text
-    or a second value makes it longer or malformed (NULL).
+    A flat object passes on a linear pattern match alone. Other text is
+    wrapped in brackets: one value makes an array of length one, while
+    trailing text or a second value makes it longer or malformed (NULL). The
+    second test only runs when the first fails.
     """
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return text.rlike(FLAT_OBJECT) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
 
 def parse_json(column: str | Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
