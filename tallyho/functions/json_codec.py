@@ -34,12 +34,17 @@ FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"
 def single_json_value(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing after it.
 
-    A flat object passes on a linear pattern match alone. Other text is
-    wrapped in brackets: one value makes an array of length one, while
-    trailing text or a second value makes it longer or malformed (NULL). The
-    second test only runs when the first fails.
+    Spark's JSON functions stop after the first value, so trailing text is
+    found by wrapping: ``[text]`` must be an array of one element and
+    ``[text,0]`` one of two. Text after the value has to start with ``,`` or
+    ``]`` to keep either array well formed; a comma lengthens the first array
+    and a bracket closes the second early, so only blanks pass both. A flat
+    object (one pair of braces) passes on a linear pattern match alone; the
+    wrapped parses only run when that match fails.
     """
-    return text.rlike(FLAT_OBJECT) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return text.rlike(FLAT_OBJECT) | (one & two)
 
 
 def parse_json(column: str | Column, schema: T.StructType = EVENT_SCHEMA) -> Column:

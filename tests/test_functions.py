@@ -79,6 +79,9 @@ PAYLOADS = [
     ('{"customer":"a","quantity":5}\n', "a", 5),
     ('{"customer":"a","quantity":5}{"customer":"b"}', None, None),
     ('{"customer":"a}{b","quantity":5}', "a}{b", 5),
+    ('{"customer":"a","quantity":5}]', None, None),
+    ('{"customer":"a","quantity":5},0]', None, None),
+    ('{"customer":{"x":1},"quantity":5} ', '{"x":1}', 5),
     ("plain text", None, None),
     ("", None, None),
     (None, None, None),

@@ -59,3 +59,35 @@ def test_no_query_evaluates_python(spark, small_tables_dir, query):
     plan = plan_text(query(spark, small_tables_dir))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+json_scalars = st.one_of(st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.text(max_size=6))
+json_values = st.recursive(
+    json_scalars,
+    lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=4), inner, max_size=3)),
+    max_leaves=6,
+)
+suffixes = st.sampled_from(["", " ", "\n", " x", "{}", ',{"a":1}', "}", "]", '{"b":2}', "\t\r\n"])
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(st.dictionaries(st.text(max_size=5), json_values, max_size=4), suffixes), min_size=1, max_size=15))
+def test_single_json_value_agrees_with_a_strict_parser(spark, cases):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from tallyho.functions import single_json_value
+
+    texts = [json.dumps(obj, ensure_ascii=False) + suffix for obj, suffix in cases]
+
+    def strict(text):
+        try:
+            json.loads(text)
+            return True
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [bool(r.ok) for r in df.select(F.coalesce(single_json_value(F.col("t")), F.lit(False)).alias("ok")).collect()]
+    assert got == [strict(t) for t in texts]
