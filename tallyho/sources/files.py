@@ -9,6 +9,8 @@ scan, so tables are kept in Parquet wherever we choose the format.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -84,16 +86,22 @@ def id_range(spark: SparkSession, start: int, end: int, num_partitions: int | No
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Drop table ``name`` if present and recreate it holding the rows of ``df``.
 
-    The table is stored in Parquet, in the warehouse or at ``path``. Running it
-    twice gives the same table, not a doubled one. Replacement is not atomic:
-    readers between the drop and the write see no table.
+    Without ``path`` the table is a Parquet table managed by the catalog. With
+    ``path`` each load goes to a new folder below it and the table is
+    re-pointed there, so earlier loads stay on storage until their owner
+    removes them and nothing is deleted here. Running it twice gives the same
+    table, not a doubled one. Replacement is not atomic: readers between the
+    drop and the create see no table.
     """
     spark = df.sparkSession
+    if path is None:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        df.write.format("parquet").saveAsTable(name)
+        return spark.table(name)
+    location = f"{path.rstrip('/')}/load-{uuid.uuid4().hex}"
+    df.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
     return spark.table(name)
 
 
