@@ -110,3 +110,13 @@ def test_empty_suites_and_column_lists(spark):
     assert run_checks(bronze, []).count() == 0
     assert missing_by_column(bronze, []).count() == 0
     assert {r.column_name: r.missing for r in missing_by_column(bronze).collect()} == {"customer": 0, "quantity": 1}
+
+
+def test_nan_is_not_missing_and_ranks_above_numbers(spark):
+    df = spark.createDataFrame([("a", float("nan")), ("b", 2.0), ("c", None)], "customer string, quantity double")
+    got = {r.name: (r.actual, r.status) for r in run_checks(df, DEFAULT_CHECKS).collect()}
+    assert got["missing_count(quantity) = 0"] == (1.0, "FAILED")
+    assert got["min(quantity) > 0"] == (2.0, "PASSED")
+    only_nan = spark.createDataFrame([("a", float("nan"))], "customer string, quantity double")
+    actual, status = [(r.actual, r.status) for r in run_checks(only_nan, DEFAULT_CHECKS).collect()][3]
+    assert math.isnan(actual) and status == "PASSED"
