@@ -48,6 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     etl = sub.add_parser("etl", help="customer totals from a CSV export")
     etl.add_argument("src")
     etl.add_argument("dst")
+    etl.add_argument("--schema", help="DDL schema of the export, such as '`Customer Name` STRING, Quantity STRING'")
+    etl.add_argument("--sampling-ratio", type=float, default=1.0, help="fraction of rows used to infer types")
 
     ingest = sub.add_parser("ingest", help="land topic messages as bronze rows")
     _add_topic_args(ingest)
@@ -91,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "etl":
             from tallyho.plans.sales import customer_sales_etl
 
-            customer_sales_etl(spark, args.src, args.dst)
+            customer_sales_etl(spark, args.src, args.dst, schema=args.schema, sampling_ratio=args.sampling_ratio)
         elif args.command == "ingest":
             from tallyho.streaming.ingest import run_until_idle, sales_ingest
 

@@ -27,3 +27,6 @@ def test_etl_command(spark, scratch):
     dst = os.path.join(scratch, "dst")
     assert main(["etl", src, dst]) == 0
     assert spark.read.option("header", True).csv(dst).collect()[0].per_customer_sales_quantity == "5.0"
+    typed = os.path.join(scratch, "typed")
+    assert main(["etl", src, typed, "--schema", "`Customer Name` STRING, Quantity STRING"]) == 0
+    assert spark.read.option("header", True).csv(typed).collect()[0].per_customer_sales_quantity == "5.0"
