@@ -73,6 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
     quality.add_argument("--pipeline", default="bronze_quality")
     quality.add_argument("--table", default="sales")
     quality.add_argument("--table-path")
+    quality.add_argument("--rules", help="Parquet rule table; without it the default four checks run")
+    quality.add_argument("--suite", help="suite of the rule table to run")
 
     gate = sub.add_parser("gate", help="pass or fail a run from its stored report")
     gate.add_argument("--reports", required=True)
@@ -113,11 +115,15 @@ def main(argv: list[str] | None = None) -> int:
 
             snapshot_load(spark, args.path, args.table, args.table_path).show()
         elif args.command == "quality":
+            from tallyho.operators.checks import DEFAULT_CHECKS, checks_from_rules
             from tallyho.plans.quality import bronze_quality_job
 
+            checks = DEFAULT_CHECKS
+            if args.rules:
+                checks = checks_from_rules(spark.read.parquet(args.rules), args.suite)
             bronze_quality_job(
-                spark, args.path, args.reports, args.run_id, args.pipeline, snapshot_table=args.table,
-                snapshot_path=args.table_path,
+                spark, args.path, args.reports, args.run_id, args.pipeline, checks=checks,
+                snapshot_table=args.table, snapshot_path=args.table_path,
             ).show(truncate=False)
         elif args.command == "gate":
             from tallyho.operators.gate import enforce, run_verdict

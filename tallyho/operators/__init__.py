@@ -14,6 +14,7 @@ from tallyho.operators.checks import (
     DEFAULT_CHECKS,
     Check,
     check_status,
+    checks_from_rules,
     evaluate_rules,
     measure_targets,
     run_checks,
@@ -43,6 +44,7 @@ __all__ = [
     "build_report",
     "check_failure_rates",
     "check_status",
+    "checks_from_rules",
     "customer_totals",
     "daily_quality_summary",
     "enforce",

@@ -75,6 +75,25 @@ DEFAULT_CHECKS = (
 )
 
 
+def checks_from_rules(rules: DataFrame, suite: str) -> tuple[Check, ...]:
+    """The checks of ``suite`` in a rule table, in ordinal order.
+
+    A rule table is configuration: the suite's rows reach the driver to become
+    :class:`Check` objects, and invalid rules raise there.
+    """
+    rows = (
+        rules.where(F.col("suite") == F.lit(suite))
+        .select("ordinal", "name", "metric", "column_name", "op", "threshold", "severity")
+        .orderBy("ordinal")
+        .collect()
+    )
+    if not rows:
+        raise ValueError(f"no rules for suite {suite!r}")
+    return tuple(
+        Check(r.name, r.metric, r.column_name, r.op, float(r.threshold), r.severity) for r in rows
+    )
+
+
 def run_checks(df: DataFrame, checks: Sequence[Check] = DEFAULT_CHECKS) -> DataFrame:
     """Evaluate ``checks`` on ``df``: one row per check, one scan of ``df``.
 

@@ -120,3 +120,21 @@ def test_nan_is_not_missing_and_ranks_above_numbers(spark):
     only_nan = spark.createDataFrame([("a", float("nan"))], "customer string, quantity double")
     actual, status = [(r.actual, r.status) for r in run_checks(only_nan, DEFAULT_CHECKS).collect()][3]
     assert math.isnan(actual) and status == "PASSED"
+
+
+def test_checks_from_rules_follow_the_declared_suite(spark, tables_dir):
+    from tallyho.operators import checks_from_rules
+
+    rules = spark.read.parquet(f"{tables_dir}/check_rules.parquet")
+    suite = rules.select("suite").where("target_table = 'bronze_sales'").orderBy("suite").first().suite
+    checks = checks_from_rules(rules, suite)
+    declared = rules.where(F.col("suite") == suite).orderBy("ordinal").collect()
+    assert [c.name for c in checks] == [r.name for r in declared]
+    bronze = spark.read.parquet(f"{tables_dir}/bronze_sales.parquet")
+    by_rules = {r.name: (r.actual, r.status) for r in run_checks(bronze, checks).collect()}
+    from tallyho.operators import evaluate_rules
+
+    declared_results = evaluate_rules(rules.where(F.col("suite") == suite), {"bronze_sales": bronze}).collect()
+    assert by_rules == {r.name: (r.actual, r.status) for r in declared_results}
+    with pytest.raises(ValueError, match="no rules"):
+        checks_from_rules(rules, "no-such-suite")
