@@ -30,3 +30,21 @@ def test_etl_command(spark, scratch):
     typed = os.path.join(scratch, "typed")
     assert main(["etl", src, typed, "--schema", "`Customer Name` STRING, Quantity STRING"]) == 0
     assert spark.read.option("header", True).csv(typed).collect()[0].per_customer_sales_quantity == "5.0"
+
+
+def test_quality_command_runs_a_declared_suite(spark, scratch):
+    from tallyho.schemas import CHECK_RULE_SCHEMA
+
+    topic = ["--topic-path", os.path.join(scratch, "topic")]
+    sink, ck, reports = (os.path.join(scratch, n) for n in ("sink", "ck", "reports"))
+    rules = os.path.join(scratch, "rules")
+    # A one-rule suite made up for the test: at most 50 rows, which the 100 demo rows break.
+    spark.createDataFrame(
+        [("tiny", "bronze_sales", 1, "row_count < 50", "row_count", None, "<", 50.0, "fail")], CHECK_RULE_SCHEMA
+    ).write.parquet(rules)
+    assert main(["produce", *topic, "--count", "100"]) == 0
+    assert main(["ingest", *topic, "--path", sink, "--checkpoint", ck, "--once"]) == 0
+    args = ["quality", sink, "--reports", reports, "--run-id", "t1", "--table", "sales_cli2", "--rules", rules]
+    assert main([*args, "--suite", "tiny"]) == 1
+    stored = read_reports(spark, reports).where(F.col("run_id") == "t1").first()
+    assert (stored.status, stored.total_checks, stored.checks[0].actual) == ("FAILED", 1, "100.0")
