@@ -19,6 +19,7 @@ from tallyho.functions.naming import column_renames, normalize_columns
 from tallyho.operators.aggregates import customer_totals, sum_by
 from tallyho.plans.sql import lenient_double_sql
 from tallyho.plans.tables import read_table
+from tallyho.session import scratch_root
 from tallyho.sources.files import read_csv, write_csv
 
 TOTAL_COLUMN = "per_customer_sales_quantity"
