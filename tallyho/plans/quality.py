@@ -171,7 +171,9 @@ def bronze_quality_job(
 
     Returns the report row. When the run did not pass and ``raise_on_failure``
     is set, raises :class:`QualityGateError` after the report is stored; the
-    error carries the report.
+    error carries the report. The gate passes only with exactly one report for
+    ``run_id``, so each attempt of a run (a retry after a failure included)
+    needs its own run id; a reused id makes the gate fail.
     """
     started = time.time()
     execution_time = datetime.now().strftime("%Y-%m-%d %H:%M:%S")
