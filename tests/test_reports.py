@@ -221,3 +221,11 @@ def test_latest_and_retried_break_ties_on_path(spark):
     retried = retried_runs(scanned).first()
     assert (retried.files, retried.statuses, retried.last_status) == (3, 2, None)
     assert (retried.first_modified, retried.last_modified) == (T0, later)
+
+
+def test_reusing_a_run_id_fails_the_gate(spark, scratch):
+    sink = _sink(spark, scratch, [("a", 5)])
+    store = os.path.join(scratch, "reports")
+    assert bronze_quality_job(spark, sink, store, "run-9", snapshot_table="sales_t5").first().status == "SUCCESS"
+    with pytest.raises(QualityGateError, match="reports=2"):
+        bronze_quality_job(spark, sink, store, "run-9", snapshot_table="sales_t5")
