@@ -91,3 +91,9 @@ def test_single_json_value_agrees_with_a_strict_parser(spark, cases):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [bool(r.ok) for r in df.select(F.coalesce(single_json_value(F.col("t")), F.lit(False)).alias("ok")).collect()]
     assert got == [strict(t) for t in texts]
+
+
+def test_ordered_preview_is_a_top_k(spark, small_tables_dir):
+    plan = plan_text(topics.first_messages(spark, small_tables_dir))
+    assert "TakeOrderedAndProject" in plan
+    assert "Sort [" not in plan.split("TakeOrderedAndProject")[1]
