@@ -63,31 +63,38 @@ def late_messages(messages: DataFrame, bucket_width: int = 1_000_000) -> DataFra
     offsets. Returns topic, partition, offset, timestamp, latest_before and
     seconds_late for every late message (replays of a late message included).
 
-    A topic partition can be arbitrarily large, so no window spans one. Offsets
-    are cut into buckets of ``bucket_width``; the latest time before each
-    bucket comes from a prefix maximum over the small per-bucket table, and the
-    running maximum inside a bucket is a window over at most ``bucket_width``
-    offsets. The result is the same for any bucket width.
+    A topic partition can be arbitrarily large, and one offset may be
+    replayed any number of times, so no window spans either. Copies are first
+    collapsed to distinct (offset, timestamp) pairs by a partially aggregated
+    group-by. Offsets are cut into buckets of ``bucket_width``; the latest time
+    before each bucket comes from a prefix maximum over the small per-bucket
+    table, and the running maximum inside a bucket is a window over the
+    distinct pairs of at most ``bucket_width`` offsets. The late pairs are then
+    joined back to the messages, so every copy is reported; adaptive execution
+    splits a heavily replayed pair on that join. The result is the same for any
+    bucket width.
     """
     keys = ["topic", "partition"]
-    rows = messages.select(*keys, "offset", "timestamp").withColumn(
-        "_bucket", F.floor(F.col("offset") / F.lit(bucket_width)).cast("long")
-    )
+    rows = messages.select(*keys, "offset", "timestamp")
+    pairs = rows.groupBy(*keys, "offset", "timestamp").agg(F.count(F.lit(1)).alias("_copies"))
+    pairs = pairs.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_width)).cast("long"))
     lower_offsets = (
         Window.partitionBy(*keys, "_bucket").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     )
-    # The messages are shuffled once, on (topic, partition, bucket). The bucket
-    # maxima are aggregated partially before their own shuffle, so that branch
-    # moves one row per bucket and task.
-    within = rows.withColumn("_within", F.max("timestamp").over(lower_offsets))
+    within = pairs.withColumn("_within", F.max("timestamp").over(lower_offsets))
     per_bucket = within.groupBy(*keys, "_bucket").agg(F.max("timestamp").alias("_bucket_max"))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before_bucket = per_bucket.select(
         *keys, "_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before_bucket")
     )
-    joined = within.join(before_bucket, [*keys, "_bucket"], "left")
     latest = F.greatest(F.col("_within"), F.col("_before_bucket"))
-    late = joined.withColumn("latest_before", latest).where(F.col("timestamp") < F.col("latest_before"))
+    late_pairs = (
+        within.join(before_bucket, [*keys, "_bucket"], "left")
+        .withColumn("latest_before", latest)
+        .where(F.col("timestamp") < F.col("latest_before"))
+        .select(*keys, "offset", "timestamp", "latest_before")
+    )
+    late = rows.join(late_pairs, [*keys, "offset", "timestamp"])
     return late.select(
         *keys,
         "offset",

@@ -97,3 +97,32 @@ def test_ordered_preview_is_a_top_k(spark, small_tables_dir):
     plan = plan_text(topics.first_messages(spark, small_tables_dir))
     assert "TakeOrderedAndProject" in plan
     assert "Sort [" not in plan.split("TakeOrderedAndProject")[1]
+
+
+message_rows = st.lists(
+    st.tuples(st.sampled_from([0, 1]), st.integers(0, 12), st.integers(0, 20), st.integers(1, 40)),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(message_rows, st.sampled_from([1, 3, 1000]))
+def test_late_messages_match_a_brute_force(spark, spec, width):
+    import datetime
+
+    from tallyho.operators import late_messages
+
+    t0 = datetime.datetime(2026, 1, 1)
+    rows = []
+    for partition, offset, minute, copies in spec:
+        # Made-up deliveries; one offset may carry many replayed copies.
+        rows += [("t", partition, offset, t0 + datetime.timedelta(minutes=minute))] * copies
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    want = []
+    for topic, partition, offset, ts in rows:
+        before = [t for (tp, p, o, t) in rows if (tp, p) == (topic, partition) and o < offset]
+        if before and ts < max(before):
+            want.append((partition, offset, ts, max(before)))
+    got = [(r.partition, r.offset, r.timestamp, r.latest_before) for r in late_messages(df, width).collect()]
+    assert sorted(got) == sorted(want)
