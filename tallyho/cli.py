@@ -87,7 +87,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "rules", None) and not args.suite:
+        parser.error("--rules needs --suite")
     spark = build_session(f"tallyho-{args.command}", master=args.master)
     from tallyho.operators.gate import QualityGateError
 

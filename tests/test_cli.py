@@ -48,3 +48,10 @@ def test_quality_command_runs_a_declared_suite(spark, scratch):
     assert main([*args, "--suite", "tiny"]) == 1
     stored = read_reports(spark, reports).where(F.col("run_id") == "t1").first()
     assert (stored.status, stored.total_checks, stored.checks[0].actual) == ("FAILED", 1, "100.0")
+
+
+def test_rules_without_a_suite_are_refused():
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["quality", "/nowhere", "--reports", "/nowhere", "--run-id", "x", "--rules", "/nowhere"])
