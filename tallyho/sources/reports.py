@@ -38,9 +38,10 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw report files under ``path`` (a folder or glob): path, modified, body.
 
     Each file is one row whatever its content, so unreadable files survive to
-    be flagged downstream.
+    be flagged downstream. Sub-folders are searched too, so a store laid out
+    by date (``reports/2026/01/01/run.json``) reads from its root.
     """
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),

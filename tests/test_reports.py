@@ -229,3 +229,14 @@ def test_reusing_a_run_id_fails_the_gate(spark, scratch):
     assert bronze_quality_job(spark, sink, store, "run-9", snapshot_table="sales_t5").first().status == "SUCCESS"
     with pytest.raises(QualityGateError, match="reports=2"):
         bronze_quality_job(spark, sink, store, "run-9", snapshot_table="sales_t5")
+
+
+def test_report_files_are_found_in_date_folders(spark, scratch):
+    root = os.path.join(scratch, "reports")
+    for day, (name, _, body) in zip(["01", "02", "02"], BODIES[:3]):
+        folder = os.path.join(root, "2026", "01", day)
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    got = sorted((os.path.basename(r.path), r.run_id) for r in scan_report_files(read_report_files(spark, root)).collect())
+    assert got == [("a.json", "r1"), ("b1.json", "r2"), ("b2.json", "r2")]
