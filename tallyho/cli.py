@@ -77,8 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     quality.add_argument("--suite", help="suite of the rule table to run")
 
     gate = sub.add_parser("gate", help="pass or fail a run from its stored report")
-    gate.add_argument("--reports", required=True)
+    gate.add_argument("--reports", required=True, help="report store, or a folder of report files with --files")
     gate.add_argument("--run-id", required=True)
+    gate.add_argument("--files", action="store_true", help="reports are one JSON file each, possibly indented")
 
     produce = sub.add_parser("produce", help="publish demo sales events")
     _add_topic_args(produce)
@@ -130,9 +131,14 @@ def main(argv: list[str] | None = None) -> int:
             ).show(truncate=False)
         elif args.command == "gate":
             from tallyho.operators.gate import enforce, run_verdict
-            from tallyho.sources.reports import read_reports
+            from tallyho.operators.reports import scan_report_files
+            from tallyho.sources.reports import read_report_files, read_reports
 
-            enforce(run_verdict(read_reports(spark, args.reports), args.run_id), args.run_id).show()
+            if args.files:
+                reports = scan_report_files(read_report_files(spark, args.reports)).where("readable")
+            else:
+                reports = read_reports(spark, args.reports)
+            enforce(run_verdict(reports, args.run_id), args.run_id).show()
         elif args.command == "produce":
             from tallyho.functions import derive_sales, encode_json
             from tallyho.sources import id_range, write_topic

@@ -55,3 +55,16 @@ def test_rules_without_a_suite_are_refused():
 
     with pytest.raises(SystemExit):
         main(["quality", "/nowhere", "--reports", "/nowhere", "--run-id", "x", "--rules", "/nowhere"])
+
+
+def test_gate_over_report_files(spark, scratch):
+    folder = os.path.join(scratch, "files", "2026", "01", "01")
+    os.makedirs(folder)
+    # Report files made up for the test, one indented and one on a line.
+    with open(os.path.join(folder, "ok.json"), "w") as f:
+        f.write('{\n  "run_id": "good",\n  "status": "SUCCESS"\n}\n')
+    with open(os.path.join(folder, "bad.json"), "w") as f:
+        f.write('{"run_id": "bad", "status": "FAILED"}')
+    root = os.path.join(scratch, "files")
+    assert main(["gate", "--files", "--reports", root, "--run-id", "good"]) == 0
+    assert main(["gate", "--files", "--reports", root, "--run-id", "bad"]) == 1
