@@ -121,24 +121,26 @@ def run_checks(df: DataFrame, checks: Sequence[Check] = DEFAULT_CHECKS) -> DataF
     return measured.select(F.inline(F.array(*rows)))
 
 
-def measure_targets(rules: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
-    """Every metric the rules ask for, one scan per target table.
+# The most metric rows broadcast to the rule rows; larger rule tables join normally.
+BROADCAST_SPECS = 10_000
 
-    Returns (target_table, metric, column_name, actual). The rule table is
-    configuration: only its distinct metric specs reach the driver.
-    """
-    specs = (
-        rules.select("target_table", "metric", "column_name").distinct().collect()
-    )
-    by_table: dict[str, list[tuple[str, str | None]]] = {}
-    for spec in specs:
-        by_table.setdefault(spec.target_table, []).append((spec.metric, spec.column_name))
+
+def _rule_specs(rules: DataFrame) -> list[tuple[str, str, str | None]]:
+    # The rule table is configuration: only its distinct metric specs reach the driver.
+    rows = rules.select("target_table", "metric", "column_name").distinct().collect()
+    return [(r.target_table, r.metric, r.column_name) for r in rows]
+
+
+def _measure(spark, specs: list[tuple[str, str, str | None]], targets: Mapping[str, DataFrame]) -> DataFrame:
+    by_table: dict[str, set[tuple[str, str | None]]] = {}
+    for table, kind, column in specs:
+        by_table.setdefault(table, set()).add((kind, column))
     unknown = sorted(set(by_table) - set(targets))
     if unknown:
         raise ValueError(f"check rules name unknown target tables: {unknown}")
     parts = []
     for table, wanted in sorted(by_table.items()):
-        wanted = sorted(set(wanted), key=lambda s: (s[0], s[1] or ""))
+        wanted = sorted(wanted, key=lambda s: (s[0], s[1] or ""))
         measured = targets[table].agg(
             *[metric(kind, column).column.alias(f"m{i}") for i, (kind, column) in enumerate(wanted)]
         )
@@ -155,25 +157,36 @@ def measure_targets(rules: DataFrame, targets: Mapping[str, DataFrame]) -> DataF
         )
         parts.append(measured.select(F.inline(rows)))
     if not parts:
-        schema = "target_table STRING, metric STRING, column_name STRING, actual DOUBLE"
-        return rules.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], "target_table STRING, metric STRING, column_name STRING, actual DOUBLE")
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def measure_targets(rules: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Every metric the rules ask for, one scan per target table.
+
+    Returns (target_table, metric, column_name, actual), one row per distinct
+    metric spec of the rules.
+    """
+    return _measure(rules.sparkSession, _rule_specs(rules), targets)
+
+
 def evaluate_rules(rules: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate every declared check suite on its target table.
 
     ``rules`` has the check-rule schema; ``targets`` maps each target table name
     to its DataFrame. One row per rule: suite, ordinal, name, actual, status.
     """
-    measured = measure_targets(rules, targets)
-    # One row per distinct metric spec: bounded by the rule count, so it is
-    # safe to broadcast to the rule rows.
+    specs = _rule_specs(rules)
+    metric_rows = _measure(rules.sparkSession, specs, targets).alias("m")
+    # The metric table has exactly one row per spec, a count known here:
+    # broadcast it to the rule rows only below the limit.
+    if len(specs) <= BROADCAST_SPECS:
+        metric_rows = F.broadcast(metric_rows)
     joined = rules.alias("r").join(
-        F.broadcast(measured.alias("m")),
+        metric_rows,
         (F.col("r.target_table") == F.col("m.target_table"))
         & (F.col("r.metric") == F.col("m.metric"))
         & F.col("r.column_name").eqNullSafe(F.col("m.column_name")),
