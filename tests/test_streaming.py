@@ -140,3 +140,15 @@ def test_running_ingest_picks_up_new_messages(spark, scratch):
         assert read_bronze(spark, f"{scratch}/sink").count() == 200
     finally:
         query.stop()
+
+
+def test_guard_allows_an_empty_sink_and_refuses_one_with_data(spark, scratch):
+    from tallyho.streaming import guard_checkpoint
+
+    sink = os.path.join(scratch, "sink")
+    os.makedirs(os.path.join(sink, "_spark_metadata"))
+    guard_checkpoint(spark, sink, os.path.join(scratch, "fresh"))
+    with open(os.path.join(sink, "part-0.parquet"), "wb") as f:
+        f.write(b"")
+    with pytest.raises(CheckpointMismatch):
+        guard_checkpoint(spark, sink, os.path.join(scratch, "fresh"))
