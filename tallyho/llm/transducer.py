@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ REMEMBERED_LENGTH = 48
 
 
 class PieceTransducer(dict):
-    """Encodes a word (with the blanks before it) to packed little-endian 32-bit ids; remembers what it has met."""
+    """The packed little-endian 32-bit ids of each word, read with the blank before it; remembers what it has met."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -91,8 +92,44 @@ class PieceTransducer(dict):
         pair = [self._names[i] for i in (last, piece) if i >= 0]
         return 0.0 if self.merge("".join(pair)) == pair else np.inf
 
+    def free_path(self, text: str) -> list[int]:
+        """The shortest path where arcs cost nothing or infinity: depth first, longest pieces first, it is the first to arrive."""
+        size, trie, weights, met = len(text), self._trie, self._weights, set()
+        open_arcs = [(0, -1, -1, None)]
+        while open_arcs:
+            start, before, piece, path = open_arcs.pop()
+            if piece >= 0:
+                weight = weights.get((before, piece))
+                if weight is None:
+                    if len(weights) >= REMEMBERED:
+                        weights.clear()
+                    weight = weights[before, piece] = self._weight(before, piece)
+                if weight or (start, piece) in met:
+                    continue
+                met.add((start, piece))
+                path = (path, (piece,))
+            if start == size:
+                break
+            if text[start] not in self._ids:
+                open_arcs.append((start + 1, -1, -1, (path, self._spelled(text[start]))))
+            state, stop = trie, start
+            while stop < size:
+                state = state.get(text[stop])
+                if state is None:
+                    break
+                stop += 1
+                if "" in state:
+                    open_arcs.append((stop, piece, state[""], path))
+        parts = []
+        while path:
+            path, ids = path
+            parts.append(ids)
+        return [i for ids in reversed(parts) for i in ids]
+
     def shortest_path(self, text: str) -> list[int]:
         """The ids on the cheapest path through the lattice of ``text``."""
+        if self._merging:
+            return self.free_path(text)
         size, trie, weights = len(text), self._trie, self._weights
         cost, last, came = [0.0] + [np.inf] * size, [-1] * (size + 1), [0] * (size + 1)
         for start in range(size):
@@ -129,18 +166,28 @@ class PieceTransducer(dict):
     def _spelled(self, letter: str) -> list[int]:
         return [self._bytes[b] for b in letter.encode()] if self._bytes else [self._unknown]
 
-    def __missing__(self, word: str) -> bytes:
+    def _compose(self, word: str) -> bytes:
         text = word.replace(" ", BLANK)
-        # No piece holds these two letters side by side, so the word comes apart there.
-        cuts = [i for i in range(1, len(text)) if (text[i - 1], text[i]) not in self._joined]
-        if cuts:
-            ids = b"".join([self[word[i:j]] for i, j in zip([0, *cuts], [*cuts, len(word)])])
-        else:
-            if self._merging and BLANK * 2 in text:
-                numbers = [i for p in self.merge(text) for i in ([self._ids[p]] if p in self._ids else self._spelled(p))]
+        # Where no piece holds two neighbouring characters, the word comes apart; plain words hardly ever do.
+        plain = text[1:].isalpha()
+        cuts = [] if plain else [i for i in range(1, len(text)) if (text[i - 1], text[i]) not in self._joined]
+        numbers: list[int] = []
+        for start, stop in zip([0, *cuts], [*cuts, len(text)]):
+            part = text[start:stop]
+            if self._merging and BLANK * 2 in part:
+                for piece in self.merge(part):
+                    numbers += [self._ids[piece]] if piece in self._ids else self._spelled(piece)
+            elif part in self._ids and len(part) == 1:
+                numbers.append(self._ids[part])
             else:
-                numbers = self.shortest_path(text)
-            ids = np.array(numbers, "<i4").tobytes()
+                numbers += self.shortest_path(part)
+        return pack(f"<{len(numbers)}i", *numbers)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(word) > 1 and word[-1] in ",." and (word[-2], word[-1]) not in self._joined:
+            ids = self[word[:-1]] + self._compose(word[-1])
+        else:
+            ids = self._compose(" " + word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -153,8 +200,8 @@ class PieceTransducer(dict):
             return b""
         text = self.prefix + text.replace(BLANK, " ")
         if "  " in text or text[-1] == " " or text[0] != " ":
-            return b"".join(map(self.__getitem__, _BLANKS.findall(text)))
-        return b"".join([self[" " + word] for word in text[1:].split(" ")])
+            return b"".join([self[w[1:]] if w[0] == " " != w[1:2] else self._compose(w) for w in _BLANKS.findall(text)])
+        return b"".join(map(self.__getitem__, text[1:].split(" ")))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text that ``ids`` spell, with the blank that encoding puts in front."""
