@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import connected_components, merge_labels
+from tallyho.llm.sampling import hashed_sample
 from tallyho.llm.storage import saved
 from tallyho.llm.vectors import matrix, usable
 from tallyho.plans.tables import read_table
@@ -106,8 +107,8 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, blocks: int =
     )
     budget, spaces = 2 - 2 * min_cosine + _SLACK, {}
     for (size,) in classes.select("size").distinct().collect():
-        sample = classes.where(F.col("size") == size).orderBy("node").limit(ROTATION_SAMPLE).select("embedding").toArrow()
-        vectors = matrix(sample["embedding"])
+        alike = classes.where(F.col("size") == size).select("node", "embedding")
+        vectors = matrix(hashed_sample(alike, "node", ROTATION_SAMPLE).toArrow()["embedding"])
         spaces[size] = Subspaces.fit(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), budget, blocks)
 
     def place(batches):

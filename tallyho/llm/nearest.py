@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyho.llm.sampling import hashed_sample
 from tallyho.llm.storage import saved
 from tallyho.llm.vectors import matrix, usable
 from tallyho.plans.tables import read_table
@@ -124,7 +125,7 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
 
 def calibrated_visits(tree: KMeansTree, rows: DataFrame, queries: DataFrame, count: int, recall: float) -> int:
     """How many leaves queries must visit to find the share ``recall`` of their true neighbours."""
-    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CALIBRATION_QUERIES).toArrow()
+    sample = hashed_sample(queries, "vec_id", CALIBRATION_QUERIES).toArrow()
     if not len(sample):
         return 1
     asked, names = matrix(sample["embedding"]), sample["vec_id"].to_numpy()
@@ -156,7 +157,7 @@ def nearest(rows: DataFrame, is_query: Column, count: int = NEIGHBOURS, recall:
     known = known.where(F.size("embedding") == (size or 0))
     if not total:
         return known.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
-    sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TREE_SAMPLE).select("embedding").toArrow()
+    sample = hashed_sample(known.select("vec_id", "embedding"), "vec_id", TREE_SAMPLE).toArrow()
     tree = KMeansTree(matrix(sample["embedding"]), min(MOST_LEAVES, max(1, round(total / LEAF_ROWS))))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

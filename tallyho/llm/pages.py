@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.boosting import BoostedTrees
+from tallyho.llm.sampling import hashed_sample
 from tallyho.plans.tables import read_table
 
 #: Pages whose texts the training layouts are composed from, at most, and the characters read of each.
 TRAINING_PAGES = 400
 TRAINING_CHARS = 20_000
+LAYOUTS = 3
 
 HIDDEN = frozenset("script style title template noscript svg math iframe object select textarea button canvas audio video".split())
 INLINE = frozenset(
@@ -211,7 +213,9 @@ def composed_page(texts: Sequence[str], rng: np.random.Generator) -> tuple[str,
     def links(count: int) -> str:
         return "<ul>" + "".join(f'<li><a href="/">{escape(words(rng.integers(1, 4)))}</a></li>' for _ in range(count)) + "</ul>"
 
-    article = [tagged(words(rng.integers(4, 12)))] + [tagged(words(int(np.exp(rng.uniform(1, 6))))) for _ in range(rng.integers(1, 12))]
+    brief = rng.random() < 0.3
+    count, longest = (rng.integers(1, 3), 3) if brief else (rng.integers(1, 12), 6)
+    article = [tagged(words(rng.integers(2, 12)))] + [tagged(words(int(np.exp(rng.uniform(1, longest))))) for _ in range(count)]
     body = f"<h1>{escape(article[0])}</h1>" + "".join(f"<p>{escape(t)}</p>" for t in article[1:])
     short = lambda: f"<p>{escape(words(rng.integers(5, 25)))}</p>"
     inner = box("aside", ["related", "ad", "share", "newsletter"], links(3) if rng.random() < 0.5 else short())
@@ -237,10 +241,10 @@ def composed_page(texts: Sequence[str], rng: np.random.Generator) -> tuple[str,
 
 
 def fit_pages(texts: Sequence[Sequence[str]], seed: int = 0) -> BoostedTrees:
-    """Trees fitted on one composed layout for each list of block texts."""
+    """Trees fitted on ``LAYOUTS`` composed pages for each list of block texts."""
     rng = np.random.default_rng(seed)
     trees, truth = [], []
-    for blocks in texts:
+    for blocks in [t for t in texts for _ in range(LAYOUTS)]:
         page, article = composed_page(blocks, rng)
         tree = PageTree(page)
         good = np.zeros(len(tree.nodes), bool)
@@ -266,8 +270,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     decoded and white space turned into single spaces; it is empty for null, empty and
     text-free pages. Repeated rows are returned as often as they occur; other columns are ignored.
     """
-    sample = pages.where(F.length("html") > 0).orderBy(F.xxhash64("html"), "page_id")
-    rows = sample.select(F.substring("html", 1, TRAINING_CHARS)).limit(TRAINING_PAGES).collect()
+    written = pages.where(F.length("html") > 0).select(F.substring("html", 1, TRAINING_CHARS).alias("html"))
+    rows = hashed_sample(written, "html", TRAINING_PAGES).collect()
     blocks = [[t for t in PageTree(r[0]).texts.values() if len(t) > 40] for r in rows]
     model = fit_pages([b for b in blocks if b])
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tallyho.llm.sampling import hashed_sample
 from tallyho.llm.words import text_blocks, word_hashes, word_spans
 from tallyho.plans.tables import read_table
 
@@ -169,7 +170,7 @@ def held_out(doc_id: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineField:
     """A field fitted on up to ``documents`` labelled rows of ``docs(doc_id, text)``, chosen by a hash of their id."""
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    chosen = hashed_sample(known, "doc_id", documents)
     rows = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARS).join(F.broadcast(chosen), "doc_id")
     sample = rows.orderBy("doc_id", "text").limit(documents).toArrow()
     return LineField.fit(sample["text"].combine_chunks(), sample["quality"].to_numpy())

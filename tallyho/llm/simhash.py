@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import connected_components, merge_labels
+from tallyho.llm.sampling import hashed_sample
 from tallyho.llm.storage import saved
 from tallyho.plans.tables import read_table
 
@@ -119,7 +120,7 @@ def near_links(bits: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: in
     """Links ``(a, b)`` that join every group of near fingerprints among the distinct ``bits(bits)``."""
     masks, radius = bit_blocks(max_distance)
     depth = max(0, int(np.ceil(np.log2(max(1, bits.count()) / shard_rows))))
-    sample = [r[0] for r in bits.orderBy(F.xxhash64("bits"), "bits").limit(TREE_SAMPLE).collect()]
+    sample = [r[0] for r in hashed_sample(bits, "bits", TREE_SAMPLE).collect()]
     sample = np.array(sample, np.int64).view(np.uint64)
     trees = [VantageTree(sample, mask, min(depth, 16), seed) for seed, mask in enumerate(masks)]
 

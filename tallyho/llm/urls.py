@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tallyho.llm.boosting import BoostedTrees
+from tallyho.llm.sampling import hashed_sample
 from tallyho.plans.tables import read_table
 
 #: Host and path prefixes with their verdicts. A host stands for its subdomains too; the longest fitting rule wins.
@@ -109,8 +110,8 @@ class UrlModel:
 
 def fit_urls(labelled: DataFrame, limit: int = TRAINING_URLS) -> UrlModel:
     """A model fitted on up to ``limit`` rows of ``labelled(url, unwanted)``, chosen by a hash of the URL."""
-    known = labelled.where(F.col("url").isNotNull() & F.col("unwanted").isNotNull()).distinct()
-    rows = known.orderBy(F.xxhash64("url"), "url", "unwanted").limit(limit).toArrow()
+    known = labelled.where(F.col("url").isNotNull() & F.col("unwanted").isNotNull()).select("url", "unwanted")
+    rows = hashed_sample(known, "url", limit).toArrow()
     return UrlModel(rows["url"].to_pylist(), rows["unwanted"].to_numpy())
 
 
