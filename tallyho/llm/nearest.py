@@ -33,7 +33,7 @@ TREE_SAMPLE = 16_384
 #: Queries that visits are calibrated on, at most.
 CALIBRATION_QUERIES = 200
 #: Vectors aimed at per leaf, leaves of a tree at most, and vectors or queries of a leaf compared at once.
-LEAF_ROWS, MOST_LEAVES, PART_ROWS = 1000, 1024, 20_000
+LEAF_ROWS, MOST_LEAVES, PART_ROWS = 5000, 1024, 20_000
 
 
 class KMeansTree:
