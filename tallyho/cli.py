@@ -28,6 +28,7 @@ def _topic(args):
             args.topic,
             starting_offsets=args.starting_offsets,
             fail_on_data_loss=args.fail_on_data_loss,
+            options=dict(option.split("=", 1) for option in args.kafka_option),
         )
     return FileTopic(args.topic_path, name=args.topic)
 
@@ -38,6 +39,9 @@ def _add_topic_args(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic-path", help="folder of a file topic")
     parser.add_argument("--starting-offsets", default="latest")
     parser.add_argument("--fail-on-data-loss", action="store_true")
+    parser.add_argument(
+        "--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="source option, such as minPartitions=64"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -49,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     etl.add_argument("src")
     etl.add_argument("dst")
     etl.add_argument("--schema", help="DDL schema of the export, such as '`Customer Name` STRING, Quantity STRING'")
-    etl.add_argument("--sampling-ratio", type=float, default=1.0, help="fraction of rows used to infer types")
+    etl.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can be split")
 
     ingest = sub.add_parser("ingest", help="land topic messages as bronze rows")
     _add_topic_args(ingest)
@@ -99,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "etl":
             from tallyho.plans.sales import customer_sales_etl
 
-            customer_sales_etl(spark, args.src, args.dst, schema=args.schema, sampling_ratio=args.sampling_ratio)
+            customer_sales_etl(spark, args.src, args.dst, schema=args.schema, multiline=not args.single_line)
         elif args.command == "ingest":
             from tallyho.streaming.ingest import run_until_idle, sales_ingest
 
@@ -137,7 +141,7 @@ def main(argv: list[str] | None = None) -> int:
             if args.files:
                 reports = scan_report_files(read_report_files(spark, args.reports)).where("readable")
             else:
-                reports = read_reports(spark, args.reports)
+                reports = read_reports(spark, args.reports, strict=False)
             enforce(run_verdict(reports, args.run_id), args.run_id).show()
         elif args.command == "produce":
             from tallyho.functions import derive_sales, encode_json

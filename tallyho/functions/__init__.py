@@ -2,7 +2,6 @@
 
 from tallyho.functions.casting import lenient_cast, lenient_double
 from tallyho.functions.json_codec import (
-    decode_payload,
     encode_json,
     flatten_struct,
     parse_json,
@@ -15,7 +14,6 @@ from tallyho.functions.sales import derive_sales
 __all__ = [
     "ColumnNameCollision",
     "column_renames",
-    "decode_payload",
     "derive_sales",
     "encode_json",
     "flatten_struct",

@@ -22,10 +22,8 @@ from pyspark.sql import types as T
 from tallyho.schemas import EVENT_SCHEMA
 
 
-def decode_payload(df: DataFrame, column: str = "value", alias: str = "payload") -> DataFrame:
-    """Decode the message bytes as UTF-8 text and drop the envelope."""
-    return df.select(F.col(column).cast("string").alias(alias))
-
+# Single-quoted text and NaN are not JSON, although Spark reads them by default.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A flat object: one pair of braces and nothing but JSON blanks around it.
 FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"
@@ -48,9 +46,9 @@ def single_json_value(text: Column) -> Column:
 
 
 def parse_json(column: str | Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
-    """Parse JSON text against ``schema`` without rejecting any row."""
+    """Parse JSON text against ``schema`` without rejecting any row; text that is not strict JSON gives NULLs."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.from_json(col, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(col, schema, STRICT_JSON)
 
 
 def flatten_struct(df: DataFrame, column: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions.json_codec import single_json_value
+from tallyho.functions.json_codec import STRICT_JSON, single_json_value
 from tallyho.schemas import REPORT_SCHEMA
 
 
@@ -87,7 +87,12 @@ def build_report(
 
 def readable_json_object(body: Column) -> Column:
     """True when ``body`` parses as one JSON object (indented or on one line)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull() & single_json_value(body), F.lit(False))
+    return F.coalesce(
+        F.json_object_keys(body).isNotNull()
+        & F.from_json(body, "map<string, string>", STRICT_JSON).isNotNull()
+        & single_json_value(body),
+        F.lit(False),
+    )
 
 
 def scan_report_files(files: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def scan_report_files(files: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     readable = readable_json_object(body)
-    parsed = F.from_json(body, REPORT_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(body, REPORT_SCHEMA, STRICT_JSON)
     staged = files.select("path", "modified", readable.alias("readable"), parsed.alias("_r"))
     fields = [F.when(F.col("readable"), F.col("_r")[f.name]).alias(f.name) for f in REPORT_SCHEMA.fields]
     return staged.select("path", "modified", "readable", *fields)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.json_codec import parse_sales
+from tallyho.session import scratch_root
 
 
 def topic_partition_stats(messages: DataFrame) -> DataFrame:
@@ -44,10 +45,12 @@ def replayed_messages(messages: DataFrame) -> DataFrame:
 
     A replay is a delivered row equal in every envelope field and payload to
     another delivered row, as a consumer restarted before committing would
-    see. The rows are first counted per exact copy, so the per-partition step
-    aggregates one row per distinct message.
+    see. The rows are first counted per exact copy, keys and payloads by their
+    SHA-256 digests, so the shuffle carries no payload and the per-partition
+    step aggregates one row per distinct message.
     """
-    envelope = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    digests = [F.sha2(c, 256).alias(c) for c in ("key", "value")]
+    envelope = [*digests, "topic", "partition", "offset", "timestamp", "timestampType"]
     copies = messages.groupBy(*envelope).agg(F.count(F.lit(1)).alias("_n"))
     per_partition = copies.groupBy("topic", "partition").agg(
         F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("distinct_rows")
@@ -66,7 +69,7 @@ def late_messages(messages: DataFrame, bucket_width: int = 1_000_000) -> DataFra
     A topic partition can be arbitrarily large, and one offset may be
     replayed any number of times, so no window spans either. Copies are first
     collapsed to distinct (offset, timestamp) pairs by a partially aggregated
-    group-by. Offsets are cut into buckets of ``bucket_width``; the latest time
+    group-by, which is checkpointed because two later steps read it. Offsets are cut into buckets of ``bucket_width``; the latest time
     before each bucket comes from a prefix maximum over the small per-bucket
     table, and the running maximum inside a bucket is a window over the
     distinct pairs of at most ``bucket_width`` offsets. The late pairs are then
@@ -76,8 +79,9 @@ def late_messages(messages: DataFrame, bucket_width: int = 1_000_000) -> DataFra
     """
     keys = ["topic", "partition"]
     rows = messages.select(*keys, "offset", "timestamp")
-    pairs = rows.groupBy(*keys, "offset", "timestamp").agg(F.count(F.lit(1)).alias("_copies"))
-    pairs = pairs.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_width)).cast("long"))
+    pairs = rows.distinct().withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_width)).cast("long"))
+    scratch_root(messages.sparkSession)
+    pairs = pairs.checkpoint()
     lower_offsets = (
         Window.partitionBy(*keys, "_bucket").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     )

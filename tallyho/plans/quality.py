@@ -183,7 +183,8 @@ def bronze_quality_job(
     results = spark.createDataFrame(measured, "ordinal INT, name STRING, actual DOUBLE, status STRING")
     report = build_report(results, run_id, pipeline, execution_time, time.time() - started)
     write_report(report, report_path)
-    stored = read_reports(spark, report_path)
+    # A damaged report of an earlier run has no run id, so it has no say in this one.
+    stored = read_reports(spark, report_path, strict=False)
     verdict = run_verdict(stored, run_id)
     if raise_on_failure:
         try:

@@ -48,17 +48,19 @@ def customer_sales_etl(
     src: str,
     dst: str,
     schema: T.StructType | str | None = None,
-    sampling_ratio: float = 1.0,
+    multiline: bool = True,
 ) -> DataFrame:
     """Total quantity per customer of the CSV export at ``src``, written to ``dst``.
 
-    Without ``schema`` the export's column types are inferred (one extra pass,
-    over the fraction ``sampling_ratio`` of the rows). The quantity is read
-    leniently whatever type inference gives it.
-    The totals are written as CSV with a header, replacing earlier output, and
-    returned as a DataFrame.
+    Without ``schema`` every column is read as text, so names keep their
+    spelling (``007`` is not ``7``) and the quantity is read leniently from what
+    was written. ``multiline=False`` lets Spark split large files, for exports
+    without line breaks inside fields. The totals are written as CSV with a
+    header, replacing earlier output, and returned as a DataFrame. They are
+    checkpointed first, so the export is read once.
     """
-    totals = customer_sales_totals(read_csv(spark, src, schema=schema, sampling_ratio=sampling_ratio))
+    scratch_root(spark)
+    totals = customer_sales_totals(read_csv(spark, src, schema=schema, infer=False, multiline=multiline)).checkpoint()
     write_csv(totals, dst)
     return totals
 
@@ -66,13 +68,11 @@ def customer_sales_etl(
 def csv_readback(spark: SparkSession, path: str) -> DataFrame:
     """Customer totals as a downstream reader sees the CSV folder at ``path``.
 
-    The read uses the header and inferred types and otherwise default options.
+    Names are read as text, and may hold line breaks.
     """
-    back = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    return back.select(
-        F.col("customer_name").cast("string").alias("customer_name"),
-        lenient_double(F.col(TOTAL_COLUMN).cast("string")).alias(TOTAL_COLUMN),
-    )
+    schema = f"customer_name STRING, {TOTAL_COLUMN} STRING"
+    back = spark.read.option("header", True).option("multiLine", True).schema(schema).csv(path)
+    return back.select("customer_name", lenient_double(TOTAL_COLUMN).alias(TOTAL_COLUMN))
 
 
 # The totals as read back from the CSV: names trimmed of outer blanks and

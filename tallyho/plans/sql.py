@@ -10,9 +10,7 @@ LENIENT_DOUBLE_SQL = (
     "(CASE"
     " WHEN regexp_full_match(" + TRIMMED_TEXT_SQL + ", '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?')"
     " THEN TRY_CAST(regexp_replace(" + TRIMMED_TEXT_SQL + ", '[fFdD]$', '') AS DOUBLE)"
-    " WHEN lower(" + TRIMMED_TEXT_SQL + ") IN ('nan', '+nan', '-nan') THEN CAST('NaN' AS DOUBLE)"
-    " WHEN lower(" + TRIMMED_TEXT_SQL + ") IN ('inf', '+inf', 'infinity', '+infinity') THEN CAST('Infinity' AS DOUBLE)"
-    " WHEN lower(" + TRIMMED_TEXT_SQL + ") IN ('-inf', '-infinity') THEN CAST('-Infinity' AS DOUBLE)"
+    " WHEN " + TRIMMED_TEXT_SQL + " IN ('NaN', 'Infinity') THEN CAST(" + TRIMMED_TEXT_SQL + " AS DOUBLE)"
     " END)"
 )
 

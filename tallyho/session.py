@@ -76,9 +76,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside folder ``path`` (empty if absent)."""
+def has_entries(spark: SparkSession, path: str, hidden: bool = True) -> bool:
+    """Whether folder ``path`` exists and holds anything, or anything but ``hidden`` (``_`` or ``.``) names.
+
+    Entries are fetched page by page, so a folder of millions of files costs one page.
+    """
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return False
+    entries = fs.listStatusIterator(hpath)
+    while entries.hasNext():
+        if hidden or not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False

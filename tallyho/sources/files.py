@@ -1,9 +1,8 @@
 """File-based sources and sinks: CSV exports, Parquet sinks, catalog tables.
 
 Scale notes. A CSV read with ``multiLine`` cannot split a file, so each file is
-one task: exports should arrive as many files, not one huge one. Schema
-inference costs a full extra pass over the input; production runs pass an
-explicit ``schema``. Parquet reads prune columns and push filters into the
+one task: exports without line breaks in their fields are better read without
+it. Schema inference costs a full extra pass over the input. Parquet reads prune columns and push filters into the
 scan, so tables are kept in Parquet wherever we choose the format.
 """
 
@@ -24,12 +23,12 @@ def read_csv(
     schema: T.StructType | str | None = None,
     multiline: bool = True,
     escape: str = '"',
-    sampling_ratio: float = 1.0,
+    infer: bool = True,
 ) -> DataFrame:
     """Read a CSV export with a header row.
 
-    Without ``schema`` the column types are inferred from the data, from the
-    fraction ``sampling_ratio`` of its rows (all by default). Quoted
+    Without ``schema`` the column types are inferred from all rows, or every
+    column is text if ``infer`` is off. Quoted
     fields may hold line breaks (``multiline``) and quotes doubled inside them
     (``escape='"'``, as spreadsheet exports write them). Leading and trailing
     blanks of fields are kept; an empty field reads as NULL.
@@ -42,7 +41,7 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
+        reader = reader.option("inferSchema", infer)
     return reader.csv(path)
 
 

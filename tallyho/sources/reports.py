@@ -21,14 +21,15 @@ def write_report(reports: DataFrame, path: str) -> None:
     reports.write.mode("append").json(path)
 
 
-def read_reports(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_reports(spark: SparkSession, path: str, multiline: bool = False, strict: bool = True) -> DataFrame:
     """Load every report of a store; a missing or unreadable store is an error.
 
-    ``multiline`` reads stores of indented one-object-per-file reports.
+    ``multiline`` reads stores of indented one-object-per-file reports. Without
+    ``strict``, damaged reports read as rows of NULLs instead of failing the read.
     """
     return (
         spark.read.schema(REPORT_SCHEMA)
-        .option("mode", "FAILFAST")
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("multiLine", multiline)
         .json(path)
     )

@@ -6,7 +6,6 @@ from tallyho.streaming.ingest import (
     guard_checkpoint,
     run_until_idle,
     sales_ingest,
-    serve_ingest,
 )
 from tallyho.streaming.totals import (
     compact_customer_totals,
@@ -24,6 +23,5 @@ __all__ = [
     "run_until_idle",
     "running_totals",
     "sales_ingest",
-    "serve_ingest",
     "stream_customer_totals",
 ]

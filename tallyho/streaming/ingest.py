@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.functions.json_codec import parse_sales
-from tallyho.session import list_names
+from tallyho.session import has_entries
 from tallyho.sources.topics import Topic, read_topic
 
 
@@ -25,19 +25,19 @@ class CheckpointMismatch(RuntimeError):
 
 
 def _sink_has_data(spark: SparkSession, path: str) -> bool:
-    names = list_names(spark, path)
-    if any(not n.startswith(("_", ".")) for n in names):
-        return True
-    return "_spark_metadata" in names and bool(list_names(spark, f"{path}/_spark_metadata"))
+    return has_entries(spark, path, hidden=False) or has_entries(spark, f"{path}/_spark_metadata")
 
 
 def _checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
-    return bool(list_names(spark, f"{checkpoint}/offsets") or list_names(spark, f"{checkpoint}/commits"))
+    return has_entries(spark, f"{checkpoint}/offsets") or has_entries(spark, f"{checkpoint}/commits")
 
 
 def guard_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
-    """Raise :class:`CheckpointMismatch` when a fresh checkpoint meets a non-empty sink."""
-    if _sink_has_data(spark, path) and not _checkpoint_started(spark, checkpoint):
+    """Raise :class:`CheckpointMismatch` when a fresh checkpoint meets a non-empty sink.
+
+    A stream that resumes does not look into its sink at all.
+    """
+    if not _checkpoint_started(spark, checkpoint) and _sink_has_data(spark, path):
         raise CheckpointMismatch(
             f"sink {path!r} already holds data but checkpoint {checkpoint!r} is new; "
             "resume with the sink's own checkpoint or write to a new sink"
@@ -86,19 +86,17 @@ def sales_ingest(
     return append_stream(events, path, checkpoint, available_now=available_now, processing_time=processing_time)
 
 
-def run_until_idle(query: StreamingQuery, timeout_seconds: float = 900.0) -> StreamingQuery:
-    """Wait for an ``available_now`` query to finish; raise its error or on timeout."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+def run_until_idle(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
+    """Wait for an ``available_now`` query to finish, however long it takes, and raise its error if it failed.
+
+    With ``timeout_seconds``, a query that takes longer is stopped and :class:`TimeoutError` is raised.
+    """
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"streaming query {query.id} did not finish within {timeout_seconds}s")
     error = query.exception()
     if error is not None:
         raise error
     return query
-
-
-def serve_ingest(spark: SparkSession, topic: Topic, path: str, checkpoint: str, processing_time: str | None = None) -> None:
-    """Run the ingest as a long-lived service: block until the query stops or fails."""
-    query = sales_ingest(spark, topic, path, checkpoint, processing_time=processing_time)
-    query.awaitTermination()

@@ -71,14 +71,10 @@ def stream_customer_totals(
 
 
 def _latest_per_customer(changes: DataFrame) -> DataFrame:
-    latest = changes.groupBy("customer").agg(
-        F.max(F.struct("batch_id", "messages", "total_quantity")).alias("_l")
-    )
-    return latest.select(
-        "customer",
-        F.col("_l.messages").alias("messages"),
-        F.col("_l.total_quantity").alias("total_quantity"),
-        F.col("_l.batch_id").alias("batch_id"),
+    return changes.groupBy("customer").agg(
+        F.max_by("messages", "batch_id").alias("messages"),
+        F.max_by("total_quantity", "batch_id").alias("total_quantity"),
+        F.max("batch_id").alias("batch_id"),
     )
 
 

@@ -68,3 +68,13 @@ def test_gate_over_report_files(spark, scratch):
     root = os.path.join(scratch, "files")
     assert main(["gate", "--files", "--reports", root, "--run-id", "good"]) == 0
     assert main(["gate", "--files", "--reports", root, "--run-id", "bad"]) == 1
+
+
+def test_source_settings_reach_the_topic():
+    from tallyho.cli import _topic, build_parser
+
+    args = build_parser().parse_args(
+        ["ingest", "--bootstrap-servers", "b:1", "--path", "p", "--checkpoint", "c", "--kafka-option", "minPartitions=64"]
+    )
+    assert _topic(args).source_options()["minPartitions"] == "64"
+    assert build_parser().parse_args(["etl", "a", "b", "--single-line"]).single_line

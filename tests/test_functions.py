@@ -146,3 +146,11 @@ def test_derive_sales_matches_the_demo_producer(spark):
         "Customer_1": (34, 17170, 10, 1000),
         "Customer_2": (33, 16500, 20, 980),
     }
+
+
+def test_payloads_that_are_not_strict_json_give_nulls(spark):
+    from tallyho.functions.json_codec import parse_sales
+
+    rows = [("{'customer':'a','quantity':5}",), ('{"customer":"a","quantity":NaN}',)]
+    got = parse_sales(spark.createDataFrame(rows, "value STRING")).collect()
+    assert [tuple(r) for r in got] == [(None, None)] * 2

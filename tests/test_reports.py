@@ -240,3 +240,28 @@ def test_report_files_are_found_in_date_folders(spark, scratch):
             f.write(body)
     got = sorted((os.path.basename(r.path), r.run_id) for r in scan_report_files(read_report_files(spark, root)).collect())
     assert got == [("a.json", "r1"), ("b1.json", "r2"), ("b2.json", "r2")]
+
+
+def test_single_quoted_reports_are_unreadable(spark):
+    from tallyho.operators.reports import scan_report_files
+
+    files = spark.createDataFrame([("a", "{'run_id':'x','status':'SUCCESS'}"), ("b", '{"run_id":"x"}')], "path STRING, body STRING")
+    scanned = scan_report_files(files.selectExpr("path", "current_timestamp() AS modified", "body")).collect()
+    assert {r.path: r.readable for r in scanned} == {"a": False, "b": True}
+
+
+@pytest.mark.parametrize("status, passes", [("SUCCESS", True), ("FAILED", False)])
+def test_a_damaged_older_report_has_no_say_in_the_gate(spark, scratch, status, passes):
+    from tallyho.operators.gate import QualityGateError, enforce, run_verdict
+    from tallyho.sources.reports import read_reports
+
+    # Made-up reports; the first line is cut off on purpose.
+    with open(os.path.join(scratch, "part.json"), "w") as f:
+        f.write('{"run_id":"old","status":"SUC\n')
+        f.write(f'{{"run_id":"new","status":"{status}","exit_code":0,"total_checks":1,"passed":1,"failed":0,"warnings":0}}\n')
+    verdict = run_verdict(read_reports(spark, scratch, strict=False), "new")
+    if passes:
+        enforce(verdict, "new")
+    else:
+        with pytest.raises(QualityGateError):
+            enforce(verdict, "new")

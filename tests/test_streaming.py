@@ -152,3 +152,45 @@ def test_guard_allows_an_empty_sink_and_refuses_one_with_data(spark, scratch):
         f.write(b"")
     with pytest.raises(CheckpointMismatch):
         guard_checkpoint(spark, sink, os.path.join(scratch, "fresh"))
+
+
+def test_resuming_never_lists_the_sink(spark, scratch, monkeypatch):
+    from tallyho.streaming import ingest
+
+    checkpoint = os.path.join(scratch, "checkpoint")
+    os.makedirs(os.path.join(checkpoint, "offsets"))
+    open(os.path.join(checkpoint, "offsets", "0"), "w").close()
+    monkeypatch.setattr(ingest, "_sink_has_data", lambda *_: pytest.fail("the sink was listed"))
+    ingest.guard_checkpoint(spark, os.path.join(scratch, "sink"), checkpoint)
+
+
+def test_waiting_has_no_limit_unless_given():
+    from tallyho.streaming import run_until_idle
+
+    class Query:
+        id, waits = "q", []
+
+        def awaitTermination(self, *limit):
+            self.waits.append(limit)
+            return not limit
+
+        def exception(self):
+            return None
+
+        def stop(self):
+            pass
+
+    run_until_idle(Query())
+    assert Query.waits == [()]
+    with pytest.raises(TimeoutError):
+        run_until_idle(Query(), timeout_seconds=1)
+
+
+def test_appends_to_a_file_topic_continue_its_offsets(spark, scratch):
+    from tallyho.sources import FileTopic, write_topic
+
+    topic = FileTopic(os.path.join(scratch, "topic"))
+    for _ in range(2):
+        write_topic(spark.range(4, numPartitions=2).selectExpr("CAST(id AS STRING) AS value"), topic)
+    rows = spark.read.parquet(topic.path)
+    assert rows.count() == rows.select("partition", "offset").distinct().count() == 8
