@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyho.plans import quality, reports, sales, topics
+from tallyho.plans import deliveries, order_lines, quality, reports, sales, topics
 from tests.support import duck_bag, spark_bag
 
 CASES = [
@@ -36,6 +36,11 @@ CASES = [
     (reports.daily_quality_summary, reports.DAILY_QUALITY_SUMMARY_SQL),
     (reports.latest_report_per_job, reports.LATEST_REPORT_PER_JOB_SQL),
     (reports.retried_runs, reports.RETRIED_RUNS_SQL),
+    (order_lines.typed_order_lines, order_lines.TYPED_ORDER_LINES_SQL),
+    (order_lines.monthly_product_revenue, order_lines.MONTHLY_PRODUCT_REVENUE_SQL),
+    (deliveries.daily_customer_sales, deliveries.DAILY_CUSTOMER_SALES_SQL),
+    (deliveries.resent_payloads, deliveries.RESENT_PAYLOADS_SQL),
+    (deliveries.ingest_reconciliation, deliveries.INGEST_RECONCILIATION_SQL),
 ]
 
 
