@@ -89,3 +89,9 @@ def has_entries(spark: SparkSession, path: str, hidden: bool = True) -> bool:
         if hidden or not entries.next().getPath().getName().startswith(("_", ".")):
             return True
     return False
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (none if absent), for folders known to hold few."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []

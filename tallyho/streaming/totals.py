@@ -8,8 +8,9 @@ The current totals are the latest entry per customer; a batch replayed after a
 failure re-appends identical rows, which the read collapses.
 
 A long-lived stream's changelog keeps growing, so :func:`compact_customer_totals`
-writes the current totals as a snapshot; reads that start from a snapshot only
-scan the changelog partitions of later batches.
+writes the current totals as a snapshot. Changes lie in one folder per
+``SEGMENT_BATCHES`` batches, and reads that start from a snapshot list only the
+folders that hold later batches.
 
 For very many customers, use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) and size
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.functions.json_codec import parse_sales
+from tallyho.session import list_names
 from tallyho.sources.topics import Topic, read_topic
 
 CHANGELOG_SCHEMA = T.StructType(
@@ -37,6 +39,14 @@ CHANGELOG_SCHEMA = T.StructType(
 )
 
 
+#: Batches whose changes share a folder.
+SEGMENT_BATCHES = 100
+
+
+def _segment(changelog: str, batch_id: int) -> str:
+    return f"{changelog.rstrip('/')}/segment={batch_id // SEGMENT_BATCHES}"
+
+
 def running_totals(events: DataFrame) -> DataFrame:
     """Per customer: message rows and the sum of non-NULL quantities as BIGINT."""
     return events.groupBy("customer").agg(
@@ -58,7 +68,7 @@ def stream_customer_totals(
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        tagged.write.mode("append").partitionBy("batch_id").parquet(changelog)
+        tagged.write.mode("append").partitionBy("batch_id").parquet(_segment(changelog, batch_id))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(append_changes).option(
         "checkpointLocation", checkpoint
@@ -79,11 +89,15 @@ def _latest_per_customer(changes: DataFrame) -> DataFrame:
 
 
 def _changes_since(spark: SparkSession, changelog: str, snapshot: str | None) -> DataFrame:
-    changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog)
-    if snapshot is None:
-        return changes
-    snap = spark.read.schema(CHANGELOG_SCHEMA).parquet(snapshot)
-    covered = snap.agg(F.max("batch_id").alias("b")).first().b
+    read = spark.read.schema(CHANGELOG_SCHEMA)
+    snap = read.parquet(snapshot) if snapshot else None
+    covered = snap.agg(F.max("batch_id").alias("b")).first().b if snap else None
+    first = (covered or 0) // SEGMENT_BATCHES
+    later = [n for n in list_names(spark, changelog) if n.startswith("segment=") and int(n[8:]) >= first]
+    changes = spark.createDataFrame([], CHANGELOG_SCHEMA)
+    if later:
+        changes = read.option("basePath", changelog).parquet(*(f"{changelog.rstrip('/')}/{n}" for n in later))
+        changes = changes.select(CHANGELOG_SCHEMA.names)
     if covered is None:
         return changes
     # batch_id is the changelog's partition column, so this filter prunes folders.

@@ -194,3 +194,19 @@ def test_appends_to_a_file_topic_continue_its_offsets(spark, scratch):
         write_topic(spark.range(4, numPartitions=2).selectExpr("CAST(id AS STRING) AS value"), topic)
     rows = spark.read.parquet(topic.path)
     assert rows.count() == rows.select("partition", "offset").distinct().count() == 8
+
+
+def test_reading_from_a_snapshot_skips_earlier_segments(spark, scratch, monkeypatch):
+    from tallyho.streaming import totals
+
+    monkeypatch.setattr(totals, "SEGMENT_BATCHES", 2)
+    changelog, snapshot = os.path.join(scratch, "changes"), os.path.join(scratch, "snapshot")
+    for batch in range(6):
+        change = spark.createDataFrame([("a", batch + 1, batch * 10, batch)], totals.CHANGELOG_SCHEMA)
+        change.write.mode("append").partitionBy("batch_id").parquet(totals._segment(changelog, batch))
+        if batch == 3:
+            totals.compact_customer_totals(spark, changelog, snapshot)
+    read = totals._changes_since(spark, changelog, snapshot)
+    assert {f.split("segment=")[1][0] for f in read.inputFiles() if "segment=" in f} <= {"1", "2"}
+    for start in (None, snapshot):
+        assert [tuple(r) for r in totals.read_customer_totals(spark, changelog, start).collect()] == [("a", 6, 50)]
