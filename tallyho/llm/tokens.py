@@ -44,13 +44,19 @@ class WordIds(dict):
         if text[-1] in ",." and text[-2:-1].isalpha():
             return self[word[:-1]] + self[word[-1:]]
         lower = text.lower()
-        if lower.isalpha() and max(lower) < "\u0250":
+        if lower != text and lower.isascii():
+            return self[lower.encode()] if "<" not in text else self._whole(text)
+        if lower.isalpha() and (lower.isascii() or max(lower) < "\u0250"):
             # One run of composed letters: normalising and splitting would leave it as it is.
             if not lower.isascii():
                 lower = lower.encode().decode("latin-1").translate(self._letters)
             ids = [x.id for x in self._split(lower)]
         else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            return self._whole(text)
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
