@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.json_codec import parse_sales
@@ -106,3 +106,27 @@ def late_messages(messages: DataFrame, bucket_width: int = 1_000_000) -> DataFra
         "latest_before",
         ((F.unix_micros("latest_before") - F.unix_micros("timestamp")) / F.lit(1e6)).alias("seconds_late"),
     )
+
+
+def faults() -> dict[str, Column]:
+    """What is wrong with a parsed message, by column name: each true or false, never NULL."""
+    return {
+        "missing_customer": F.col("customer").isNull(),
+        "missing_quantity": F.col("quantity").isNull(),
+        "non_positive_quantity": F.coalesce(F.col("quantity") <= 0, F.lit(False)),
+    }
+
+
+def once_per_message(deliveries: DataFrame) -> DataFrame:
+    """``message_id``, parsed ``customer`` and ``quantity`` of each message, in a batch or over a stream's whole life.
+
+    Deliveries with equal topic, partition, ``message_id`` and payload are one message; without
+    an id, those at one offset are. Payloads are parsed first and compared by their SHA-256
+    digests, so only short rows are shuffled.
+    """
+    numbered = F.col("message_id").isNotNull()
+    keyed = deliveries.withColumns(
+        {"digest": F.when(numbered, F.sha2("value", 256)), "lone_offset": F.when(~numbered, F.col("offset"))}
+    )
+    keys = ("topic", "partition", "message_id", "digest", "lone_offset")
+    return parse_sales(keyed, keep=keys).dropDuplicates(list(keys)).select("message_id", "customer", "quantity")

@@ -1,4 +1,4 @@
-"""Messages told apart from their deliveries: retries, daily sales, and what the ingest lost.
+"""Messages told apart from their deliveries: each landed once, retries, daily sales, and what the ingest lost.
 
 A producer that retries sends a message again under its id, at a later offset. Rows of one
 topic partition with equal id and payload are therefore deliveries of one message; without an
@@ -9,10 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyho.functions.json_codec import parse_sales
-from tallyho.plans.tables import read_table
+from tallyho.plans.tables import read_table, table_path
 from tallyho.plans.topics import PARSED_TOPIC_SQL
+from tallyho.schemas import EVENT_SCHEMA, NUMBERED_ENVELOPE_SCHEMA
+from tallyho.session import new_run_dir
+from tallyho.sources.files import read_bronze, read_parquet_stream
+from tallyho.streaming.ingest import deduplicated_ingest, run_until_idle
 
 _SENT = ["topic", "partition", "message_id", "digest"]
 
@@ -66,6 +71,15 @@ def landing_differences(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     return counts.withColumn("difference", F.col("landed") - F.col("delivered")).where("difference <> 0")
 
 
+def deduplicated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every message of ``producer_messages`` once; return the committed sink."""
+    run = new_run_dir(spark, "deduplicated")
+    deliveries = read_parquet_stream(spark, table_path(tables_dir, "producer_messages"), NUMBERED_ENVELOPE_SCHEMA)
+    run_until_idle(deduplicated_ingest(deliveries, f"{run}/sink", f"{run}/checkpoint", available_now=True))
+    landed = [NUMBERED_ENVELOPE_SCHEMA["message_id"], *EVENT_SCHEMA.fields]
+    return read_bronze(spark, f"{run}/sink", T.StructType(landed))
+
+
 def daily_customer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity sold per customer and day of ``producer_messages``."""
     return customer_sales_by_day(read_table(spark, tables_dir, "producer_messages"))
@@ -81,11 +95,17 @@ def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_differences(read_table(spark, tables_dir, "topic_messages"), read_table(spark, tables_dir, "bronze_sales"))
 
 
+_PARSED_DELIVERIES_SQL = PARSED_TOPIC_SQL.replace("FROM topic_messages", "FROM producer_messages")
 _MESSAGES_SQL = (
     "SELECT any_value(customer) AS customer, any_value(quantity) AS quantity, MIN(\"timestamp\") AS sent "
-    f"FROM ({PARSED_TOPIC_SQL.replace('FROM topic_messages', 'FROM producer_messages')}) "
+    f"FROM ({_PARSED_DELIVERIES_SQL}) "
     "GROUP BY topic, \"partition\", message_id, value, CASE WHEN message_id IS NULL THEN \"offset\" END"
 )
+DEDUPLICATED_SALES_SQL = (
+    f"SELECT message_id, any_value(customer) AS customer, any_value(quantity) AS quantity FROM ({_PARSED_DELIVERIES_SQL}) "
+    'GROUP BY topic, "partition", message_id, CASE WHEN message_id IS NOT NULL THEN value END, '
+    'CASE WHEN message_id IS NULL THEN "offset" END'
+)
 DAILY_CUSTOMER_SALES_SQL = (
     "SELECT CAST(sent AS DATE) AS day, customer, COUNT(*) AS messages, CAST(SUM(quantity) AS BIGINT) AS total_quantity "
     f"FROM ({_MESSAGES_SQL}) GROUP BY 1, 2"

@@ -15,11 +15,11 @@ from tallyho.functions.json_codec import encode_json, parse_sales
 from tallyho.operators.preview import preview
 from tallyho.operators.topics import late_messages, message_null_profile, replayed_messages, topic_partition_stats
 from tallyho.plans.tables import read_table, table_path
-from tallyho.schemas import ENVELOPE_SCHEMA
+from tallyho.schemas import ENVELOPE_SCHEMA, QUARANTINE_SCHEMA
 from tallyho.session import new_run_dir
 from tallyho.sources.files import read_bronze
 from tallyho.sources.topics import FileTopic, read_topic, write_topic
-from tallyho.streaming.ingest import append_stream, run_until_idle, sales_ingest
+from tallyho.streaming.ingest import append_stream, quarantining_ingest, run_until_idle, sales_ingest
 from tallyho.streaming.totals import read_customer_totals, stream_customer_totals
 
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
@@ -155,6 +155,22 @@ def ingest_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 INGESTED_SQL = f"SELECT customer, quantity FROM ({PARSED_TOPIC_SQL})"
 
 
+def quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the topic with faulty messages set aside; return those, with their log position and faults."""
+    run = new_run_dir(spark, "quarantine")
+    topic, tables = topic_of(tables_dir), (f"{run}/sales", f"{run}/quarantine")
+    for query in quarantining_ingest(spark, topic, *tables, f"{run}/checkpoint", available_now=True):
+        run_until_idle(query)
+    return read_bronze(spark, tables[1], QUARANTINE_SCHEMA)
+
+
+QUARANTINED_SQL = (
+    'SELECT topic, "partition", "offset", "timestamp", value, customer, quantity, customer IS NULL AS missing_customer, '
+    "quantity IS NULL AS missing_quantity, COALESCE(quantity <= 0, false) AS non_positive_quantity "
+    f"FROM ({PARSED_TOPIC_SQL}) WHERE customer IS NULL OR quantity IS NULL OR quantity <= 0"
+)
+
+
 def streamed_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-customer message counts and quantity totals after the whole topic."""
     run = new_run_dir(spark, "customer-totals")

@@ -28,6 +28,20 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
+# The same with the id that a numbering producer gives each message and keeps when it sends it again.
+NUMBERED_ENVELOPE_SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("message_id", T.LongType(), True)])
+
+# A faulty message set aside by the ingest: its log position, payload, parsed fields and faults.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        *(ENVELOPE_SCHEMA[name] for name in ("topic", "partition", "offset", "timestamp", "value")),
+        *EVENT_SCHEMA.fields,
+        T.StructField("missing_customer", T.BooleanType(), True),
+        T.StructField("missing_quantity", T.BooleanType(), True),
+        T.StructField("non_positive_quantity", T.BooleanType(), True),
+    ]
+)
+
 # One entry of a quality report's check list.
 CHECK_ENTRY_SCHEMA = T.StructType(
     [

@@ -1,12 +1,15 @@
-"""Structured Streaming jobs: the sales ingest and running customer totals."""
+"""Structured Streaming jobs: the sales ingests, merging of their files, and running customer totals."""
 
 from tallyho.streaming.ingest import (
     CheckpointMismatch,
     append_stream,
+    deduplicated_ingest,
     guard_checkpoint,
+    quarantining_ingest,
     run_until_idle,
     sales_ingest,
 )
+from tallyho.streaming.merging import merge_sink_files
 from tallyho.streaming.totals import (
     compact_customer_totals,
     read_customer_totals,
@@ -18,7 +21,10 @@ __all__ = [
     "CheckpointMismatch",
     "append_stream",
     "compact_customer_totals",
+    "deduplicated_ingest",
     "guard_checkpoint",
+    "merge_sink_files",
+    "quarantining_ingest",
     "read_customer_totals",
     "run_until_idle",
     "running_totals",

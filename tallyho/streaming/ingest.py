@@ -13,11 +13,13 @@ before and silently drop new rows, so :func:`append_stream` refuses it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.functions.json_codec import parse_sales
+from tallyho.operators.topics import faults, once_per_message
 from tallyho.session import has_entries
-from tallyho.sources.topics import Topic, read_topic
+from tallyho.sources.topics import KafkaTopic, Topic, read_topic
 
 
 class CheckpointMismatch(RuntimeError):
@@ -86,6 +88,47 @@ def sales_ingest(
     return append_stream(events, path, checkpoint, available_now=available_now, processing_time=processing_time)
 
 
+def quarantining_ingest(
+    spark: SparkSession,
+    topic: Topic,
+    path: str,
+    quarantine: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Land faultless messages in the sink at ``path`` and faulty ones, with their log position, at ``quarantine``.
+
+    Each table is a stream of its own with a checkpoint below ``checkpoint``, so both resume
+    without losing or repeating rows, whichever of them stopped. Both must start at the same
+    message, so a Kafka topic cannot start at its moving latest offset.
+    """
+    if isinstance(topic, KafkaTopic) and topic.starting_offsets == "latest":
+        raise ValueError("two streams read the topic: set starting_offsets to 'earliest' or to fixed offsets")
+    position = ("topic", "partition", "offset", "timestamp", "value")
+    events = parse_sales(read_topic(spark, topic, streaming=True), keep=position).withColumns(faults())
+    faulty = F.col("missing_customer") | F.col("missing_quantity") | F.col("non_positive_quantity")
+    trigger = {"available_now": available_now, "processing_time": processing_time}
+    sales = append_stream(events.where(~faulty).select("customer", "quantity"), path, f"{checkpoint}/sales", **trigger)
+    return sales, append_stream(events.where(faulty), quarantine, f"{checkpoint}/quarantine", **trigger)
+
+
+def deduplicated_ingest(
+    deliveries: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Land each message of the stream ``deliveries`` once, as ``message_id``, ``customer`` and ``quantity``.
+
+    Deliveries may lie any time apart, so the stream remembers a fixed-width key of every message
+    it has landed; over long topics, keep that state in RocksDB.
+    """
+    messages = once_per_message(deliveries)
+    return append_stream(messages, path, checkpoint, available_now=available_now, processing_time=processing_time)
+
+
 def run_until_idle(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for an ``available_now`` query to finish, however long it takes, and raise its error if it failed.
 

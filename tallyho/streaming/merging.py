@@ -1,0 +1,39 @@
+"""Merging of the many small files that a long-running ingest leaves in its sink.
+
+A stream reads the sink's committed files and appends their rows to a second table in large
+files. Its checkpoint knows which files were merged before, so each run adds only what is
+new, and a run that stops halfway leaves nothing visible. The sink and its ingest are not
+touched: the ingest goes on at any time, even during a merge.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyho.schemas import EVENT_SCHEMA
+from tallyho.sources.files import read_parquet_stream
+from tallyho.streaming.ingest import append_stream
+
+#: Bytes of small files that go into one large file.
+MERGED_FILE_BYTES = 256 << 20
+
+
+def merge_sink_files(
+    spark: SparkSession,
+    path: str,
+    merged: str,
+    checkpoint: str,
+    schema: T.StructType = EVENT_SCHEMA,
+    file_bytes: int = MERGED_FILE_BYTES,
+) -> StreamingQuery:
+    """Append what the sink at ``path`` committed since the last merge to the table at ``merged``, then stop.
+
+    One task fills one file of about ``file_bytes``, so nothing is shuffled.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", file_bytes)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    return append_stream(read_parquet_stream(session, path, schema), merged, checkpoint, available_now=True)

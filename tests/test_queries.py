@@ -21,6 +21,7 @@ CASES = [
     (topics.first_messages, topics.FIRST_MESSAGES_SQL),
     (topics.replay_topic, topics.TOPIC_ROWS_SQL),
     (topics.ingest_topic, topics.INGESTED_SQL),
+    (topics.quarantined_messages, topics.QUARANTINED_SQL),
     (topics.streamed_customer_totals, topics.STREAMED_CUSTOMER_TOTALS_SQL),
     (quality.suite_results, quality.SUITE_RESULTS_SQL),
     (quality.suite_reports, quality.SUITE_REPORTS_SQL),
@@ -38,6 +39,7 @@ CASES = [
     (reports.retried_runs, reports.RETRIED_RUNS_SQL),
     (order_lines.typed_order_lines, order_lines.TYPED_ORDER_LINES_SQL),
     (order_lines.monthly_product_revenue, order_lines.MONTHLY_PRODUCT_REVENUE_SQL),
+    (deliveries.deduplicated_sales, deliveries.DEDUPLICATED_SALES_SQL),
     (deliveries.daily_customer_sales, deliveries.DAILY_CUSTOMER_SALES_SQL),
     (deliveries.resent_payloads, deliveries.RESENT_PAYLOADS_SQL),
     (deliveries.ingest_reconciliation, deliveries.INGEST_RECONCILIATION_SQL),

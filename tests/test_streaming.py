@@ -4,10 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyho.functions import derive_sales, encode_json
+from tallyho.schemas import NUMBERED_ENVELOPE_SCHEMA, QUARANTINE_SCHEMA
 from tallyho.sources import FileTopic, KafkaTopic, id_range, read_bronze, read_files, read_topic, write_topic
+from tallyho.sources.files import read_parquet_stream
 from tallyho.streaming import (
     CheckpointMismatch,
     compact_customer_totals,
+    deduplicated_ingest,
+    merge_sink_files,
+    quarantining_ingest,
     read_customer_totals,
     run_until_idle,
     sales_ingest,
@@ -210,3 +215,63 @@ def test_reading_from_a_snapshot_skips_earlier_segments(spark, scratch, monkeypa
     assert {f.split("segment=")[1][0] for f in read.inputFiles() if "segment=" in f} <= {"1", "2"}
     for start in (None, snapshot):
         assert [tuple(r) for r in totals.read_customer_totals(spark, changelog, start).collect()] == [("a", 6, 50)]
+
+
+def test_quarantine_sets_faulty_messages_aside_across_restarts(spark, scratch):
+    # Payloads made up for the test: one good, four faulty in different ways.
+    payloads = [b'{"customer": "A", "quantity": 1}', b'{"customer": "", "quantity": 0}', b'{"customer": "B"}', b'{"quantity": 2}', None]
+    topic = FileTopic(os.path.join(scratch, "topic"))
+    tables = f"{scratch}/sales", f"{scratch}/quarantine"
+    for _ in range(2):
+        write_topic(spark.createDataFrame([(p and bytearray(p),) for p in payloads], "value binary"), topic)
+        for query in quarantining_ingest(spark, topic, *tables, f"{scratch}/ck", available_now=True):
+            run_until_idle(query)
+    assert [tuple(r) for r in read_bronze(spark, tables[0]).collect()] == [("A", 1)] * 2
+    columns = ["customer", "quantity", "missing_customer", "missing_quantity", "non_positive_quantity"]
+    got = sorted(map(tuple, read_bronze(spark, tables[1], QUARANTINE_SCHEMA).select(columns).collect()), key=repr)
+    faulty = [("", 0, False, False, True), ("B", None, False, True, False), (None, 2, True, False, False), (None, None, True, True, False)]
+    assert got == sorted(faulty * 2, key=repr)
+
+
+def test_quarantine_refuses_a_moving_start(spark, scratch):
+    with pytest.raises(ValueError, match="starting_offsets"):
+        quarantining_ingest(spark, KafkaTopic("broker:9092", "sales_topic"), f"{scratch}/a", f"{scratch}/b", f"{scratch}/ck")
+
+
+def test_messages_land_once_across_restarts(spark, scratch):
+    sale, other = bytearray(b'{"customer": "A", "quantity": 1}'), bytearray(b'{"customer": "A", "quantity": 2}')
+    first = [(1, 0, sale), (None, 1, sale), (2, 2, sale), (3, 3, None)]
+    # Retries of messages 1 and 3, a replay of offset 1, the id 1 with another payload, and a new message without an id.
+    second = [(1, 4, sale), (3, 5, None), (None, 1, sale), (1, 6, other), (None, 7, sale)]
+    folder = f"{scratch}/deliveries"
+    for rows in (first, second):
+        sent = spark.createDataFrame(rows, "message_id long, offset long, value binary")
+        sent.withColumns({"topic": F.lit("t"), "partition": F.lit(0)}).write.mode("append").parquet(folder)
+        stream = read_parquet_stream(spark, folder, NUMBERED_ENVELOPE_SCHEMA)
+        run_until_idle(deduplicated_ingest(stream, f"{scratch}/sink", f"{scratch}/ck", available_now=True))
+    got = spark.read.parquet(f"{scratch}/sink").select("message_id", "customer", "quantity").collect()
+    expected = [(1, "A", 1), (None, "A", 1), (2, "A", 1), (3, None, None), (1, "A", 2), (None, "A", 1)]
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_merged_files_follow_the_ingest(spark, scratch):
+    topic, merged = FileTopic(os.path.join(scratch, "topic"), max_files_per_trigger=1), f"{scratch}/merged"
+
+    def files(path):
+        return read_bronze(spark, path).select("_metadata.file_path").distinct().count()
+
+    def merge():
+        run_until_idle(merge_sink_files(spark, f"{scratch}/sink", merged, f"{scratch}/merge-ck"))
+        return read_bronze(spark, merged)
+
+    publish_demo(spark, topic)
+    assert ingest(spark, topic, scratch).count() == 100
+    part = [n for n in os.listdir(f"{scratch}/sink") if n.endswith(".parquet")][0]
+    with open(f"{scratch}/sink/{part}", "rb") as src, open(f"{scratch}/sink/part-stray.parquet", "wb") as dst:
+        dst.write(src.read())
+    assert merge().count() == 100
+    assert files(merged) == 1 < files(f"{scratch}/sink")
+    assert merge().count() == 100
+    publish_demo(spark, topic)
+    assert ingest(spark, topic, scratch).count() == 200
+    assert sorted(map(tuple, merge().collect())) == sorted(map(tuple, read_bronze(spark, f"{scratch}/sink").collect()))
