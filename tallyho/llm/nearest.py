@@ -102,8 +102,8 @@ def best_rows(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     return at[np.lexsort((ids[at], -scores[at]))[:count]]
 
 
-def compare(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, count: int) -> pa.RecordBatch:
-    """The best ``count`` of ``rows`` for every query, its own row left out."""
+def compare(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Positions of queries, positions of their best ``count`` of ``rows``, and scores; a query's own id is left out."""
     found = []
     for at in range(0, len(queries), 256):
         scores = queries[at : at + 256] @ rows.T
@@ -113,13 +113,12 @@ def compare(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: n
             best = best[line[best] > -np.inf]
             # The matrix product may round differently from one shape to the next; these are the scores that count.
             exact = np.einsum("ij,j->i", rows[best], queries[number])
-            found.append((np.full(best.size, query_ids[number]), ids[best], exact))
-    parts = [np.concatenate(p) for p in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-    return pa.RecordBatch.from_arrays([pa.array(p) for p in parts], ["query_id", "vec_id", "score"])
+            found.append((np.full(best.size, number), best, exact))
+    return tuple(np.concatenate(p) for p in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
 
-def _ranked(found: DataFrame, count: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+def _ranked(found: DataFrame, count: int, *query: str) -> DataFrame:
+    order = Window.partitionBy(*query).orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
@@ -132,28 +131,30 @@ def calibrated_visits(tree: KMeansTree, rows: DataFrame, queries: DataFrame, cou
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = compare(matrix(batch.column(1)), np.asarray(batch.column(0)), asked, names, count)
-            leaf = dict(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()))
-            yield best.append_column("leaf", pa.array([leaf[i] for i in best.column(1).to_pylist()], pa.int32()))
-
-    schema = "query_id long, vec_id long, score double, leaf int"
-    truth = _ranked(rows.select("vec_id", "embedding", "leaf").mapInArrow(run, schema), count).select("query_id", "leaf").toArrow()
-    place = {int(q): {leaf: n for n, leaf in enumerate(tree.visits(v, len(tree.leaves)))} for q, v in zip(names, asked)}
-    needed = np.sort([place[q][leaf] for q, leaf in zip(truth["query_id"].to_pylist(), truth["leaf"].to_pylist())])
+            ids, leaves = np.asarray(batch.column(0)), np.asarray(batch.column(2))
+            query, best, scores = compare(matrix(batch.column(1)), ids, asked, names, count)
+            columns = {"query": query, "vec_id": ids[best], "score": scores, "leaf": leaves[best]}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    found = rows.select("vec_id", "embedding", "leaf").mapInArrow(run, "query long, vec_id long, score double, leaf int")
+    truth = _ranked(found, count, "query").select("query", "leaf").toArrow()
+    place = [{leaf: n for n, leaf in enumerate(tree.visits(v, len(tree.leaves)))} for v in asked]
+    needed = np.sort([place[q][leaf] for q, leaf in zip(truth["query"].to_pylist(), truth["leaf"].to_pylist())])
     return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)]) + 1 if len(needed) else 1
 
 
 def nearest(rows: DataFrame, is_query: Column, count: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``count`` rows of largest inner product found for each query.
 
-    Queries are the rows of ``rows(vec_id, embedding)`` for which ``is_query`` holds; every row but
-    the query's own is a candidate. Ranks start at 1, ties go to the smaller ``vec_id``, and a
-    query with fewer candidates gets all of them. Null, zero and non-finite vectors, rows without a
+    Queries are the rows of ``rows(vec_id, embedding)`` for which ``is_query`` holds; every row of
+    another ``vec_id`` is a candidate. Ranks start at 1, ties go to the smaller ``vec_id``, and a
+    query with fewer candidates gets all of them. Repeated rows count once, as query and as candidate;
+    different vectors under one ``vec_id`` are rows of their own, each with its own ranks. Null, zero and non-finite vectors, rows without a
     ``vec_id`` and vectors of another length than the longest take no part. Other columns are ignored.
     """
     known = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("asks"))
     known = known.where(F.col("vec_id").isNotNull() & usable("embedding"))
-    total, size = known.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    total, size = known.agg(F.approx_count_distinct(F.xxhash64("vec_id", "embedding")), F.max(F.size("embedding"))).first()
     known = known.where(F.size("embedding") == (size or 0))
     if not total:
         return known.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
@@ -166,7 +167,8 @@ def nearest(rows: DataFrame, is_query: Column, count: int = NEIGHBOURS, recall:
             yield pa.RecordBatch.from_arrays([*batch.columns, leaf], [*batch.schema.names, "leaf"])
 
     schema = "vec_id long, embedding array<double>, asks boolean, leaf int"
-    indexed = saved(known.mapInArrow(store, schema), "vector-leaves")
+    once = known.groupBy("vec_id", "embedding").agg(F.max("asks").alias("asks"))
+    indexed = saved(once.mapInArrow(store, schema), "vector-leaves")
     queries = indexed.where("asks").select("vec_id", "embedding")
     most = calibrated_visits(tree, indexed, queries, count, recall)
 
@@ -185,15 +187,17 @@ def nearest(rows: DataFrame, is_query: Column, count: int = NEIGHBOURS, recall:
     mine = lambda n: F.pmod(F.xxhash64("vec_id", "embedding"), n).cast("int")
     held = indexed.join(F.broadcast(both), "leaf").withColumn("part", mine("parts")).withColumn("turn", spread("turns"))
     sent = asked.join(F.broadcast(both), "leaf").withColumn("turn", mine("turns")).withColumn("part", spread("parts"))
-    fields = ["leaf", "part", "turn", "vec_id", "embedding"]
+    fields = ["leaf", "part", "turn", "vec_id", "embedding", F.xxhash64("embedding").alias("vector")]
     together = held.select(*fields, F.lit(False).alias("asks")).union(sent.select(*fields, F.lit(True)))
 
     def search(leaf: pa.Table) -> pa.Table:
         asks, ids, vectors = leaf["asks"].to_numpy(), leaf["vec_id"].to_numpy(), matrix(leaf["embedding"])
-        return pa.Table.from_batches([compare(vectors[~asks], ids[~asks], vectors[asks], ids[asks], count)])
+        query, best, scores = compare(vectors[~asks], ids[~asks], vectors[asks], ids[asks], count)
+        asked = leaf["vector"].to_numpy()[asks][query]
+        return pa.table({"query_id": ids[asks][query], "vector": asked, "vec_id": ids[~asks][best], "score": scores})
 
-    found = together.groupBy("leaf", "part", "turn").applyInArrow(search, "query_id long, vec_id long, score double")
-    return _ranked(found, count).select("query_id", "rank", "vec_id", "score")
+    found = together.groupBy("leaf", "part", "turn").applyInArrow(search, "query_id long, vector long, vec_id long, score double")
+    return _ranked(found, count, "query_id", "vector").select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

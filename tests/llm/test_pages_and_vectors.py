@@ -100,3 +100,14 @@ def test_nearest_with_few_candidates_and_ties(spark, vectors):
     assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest.nearest(rows.limit(0), F.lit(True)).count() == 0
     assert near_vectors.near_vectors(rows.limit(0).withColumn("label", F.lit(1))).count() == 0
+
+
+def test_repeated_rows_take_one_place_each(spark):
+    data = np.random.default_rng(3).normal(size=(60, 8))
+    once = [(i, v.tolist()) for i, v in enumerate(data)]
+    rows = spark.createDataFrame(once * 2 + once[:1] * 20 + [(0, (-data[0]).tolist())], "vec_id long, embedding array<double>")
+    found = [tuple(r)[:3] for r in nearest.nearest(rows, F.col("vec_id") < 2, count=10, recall=1.0).collect()]
+    best = lambda i, v: [int(j) for j in np.argsort(-(data @ v)) if j != i][:10]
+    expected = [(i, n, j) for i, v in ((0, data[0]), (0, -data[0])) for n, j in enumerate(best(i, v), 1)]
+    assert sorted(f for f in found if f[0] == 0) == sorted(expected)
+    assert len({f[2] for f in found if f[0] == 1}) == 10
