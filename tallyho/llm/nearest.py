@@ -7,7 +7,7 @@ sample of queries the true neighbours are found by comparing with every vector,
 widened until enough of those neighbours lie in visited leaves.
 
 Queries are sent to the leaves they visit, in parts of bounded size, and each part returns
-its best rows only.
+its best rows only. Vectors of each length have a tree of their own.
 """
 
 from __future__ import annotations
@@ -122,6 +122,14 @@ def _ranked(found: DataFrame, count: int, *query: str) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut into rows of equally long ``embedding``, with that length."""
+    for batch in batches:
+        sizes = np.asarray(batch.column("embedding").value_lengths())
+        for size in np.unique(sizes):
+            yield int(size), batch.take(pa.array(np.flatnonzero(sizes == size)))
+
+
 def calibrated_visits(tree: KMeansTree, rows: DataFrame, queries: DataFrame, count: int, recall: float) -> int:
     """How many leaves queries must visit to find the share ``recall`` of their true neighbours."""
     sample = hashed_sample(queries, "vec_id", CALIBRATION_QUERIES).toArrow()
@@ -149,45 +157,53 @@ def nearest(rows: DataFrame, is_query: Column, count: int = NEIGHBOURS, recall:
     Queries are the rows of ``rows(vec_id, embedding)`` for which ``is_query`` holds; every row of
     another ``vec_id`` is a candidate. Ranks start at 1, ties go to the smaller ``vec_id``, and a
     query with fewer candidates gets all of them. Repeated rows count once, as query and as candidate;
-    different vectors under one ``vec_id`` are rows of their own, each with its own ranks. Null, zero and non-finite vectors, rows without a
-    ``vec_id`` and vectors of another length than the longest take no part. Other columns are ignored.
+    different vectors under one ``vec_id`` are rows of their own, each with its own ranks. Only
+    vectors of equal length are compared. Null, zero and non-finite vectors and rows without a
+    ``vec_id`` take no part. Other columns are ignored.
     """
     known = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("asks"))
     known = known.where(F.col("vec_id").isNotNull() & usable("embedding"))
-    total, size = known.agg(F.approx_count_distinct(F.xxhash64("vec_id", "embedding")), F.max(F.size("embedding"))).first()
-    known = known.where(F.size("embedding") == (size or 0))
-    if not total:
+    size = F.size("embedding")
+    totals = dict(known.groupBy(size).agg(F.approx_count_distinct(F.xxhash64("vec_id", "embedding"))).collect())
+    if not totals:
         return known.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
-    sample = hashed_sample(known.select("vec_id", "embedding"), "vec_id", TREE_SAMPLE).toArrow()
-    tree = KMeansTree(matrix(sample["embedding"]), min(MOST_LEAVES, max(1, round(total / LEAF_ROWS))))
+    trees = {}
+    for length, total in totals.items():
+        sample = hashed_sample(known.where(size == length).select("vec_id", "embedding"), "vec_id", TREE_SAMPLE).toArrow()
+        trees[length] = KMeansTree(matrix(sample["embedding"]), min(MOST_LEAVES, max(1, round(total / LEAF_ROWS))))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaf = pa.array(tree.leaf_of(matrix(batch.column("embedding"))).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, leaf], [*batch.schema.names, "leaf"])
+        for length, batch in _by_length(batches):
+            leaf = pa.array(trees[length].leaf_of(matrix(batch.column("embedding"))).astype(np.int32))
+            added = [pa.array(np.full(len(batch), length, np.int32)), leaf]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "size", "leaf"])
 
-    schema = "vec_id long, embedding array<double>, asks boolean, leaf int"
+    schema = "vec_id long, embedding array<double>, asks boolean, size int, leaf int"
     once = known.groupBy("vec_id", "embedding").agg(F.max("asks").alias("asks"))
     indexed = saved(once.mapInArrow(store, schema), "vector-leaves")
     queries = indexed.where("asks").select("vec_id", "embedding")
-    most = calibrated_visits(tree, indexed, queries, count, recall)
+    most = {
+        length: calibrated_visits(tree, indexed.where(F.col("size") == length), queries.where(size == length), count, recall)
+        for length, tree in trees.items()
+    }
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [tree.visits(v, most) for v in matrix(batch.column(1))]
+        for length, batch in _by_length(batches):
+            found = [trees[length].visits(v, most[length]) for v in matrix(batch.column("embedding"))]
             at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            leaf = pa.array(np.concatenate(found).astype(np.int32)) if found else pa.array([], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), leaf], ["vec_id", "embedding", "leaf"])
-
-    asked = queries.mapInArrow(visit, "vec_id long, embedding array<double>, leaf int")
-    sizes = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    asked_sizes = asked.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("turns"))
-    both = sizes.join(asked_sizes, "leaf")
+            added = [pa.array(np.full(len(at), length, np.int32)), pa.array(np.concatenate(found).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*batch.take(at).columns, *added], ["vec_id", "embedding", "size", "leaf"])
+
+    asked = queries.mapInArrow(visit, "vec_id long, embedding array<double>, size int, leaf int")
+    place = ["size", "leaf"]
+    sizes = indexed.groupBy(*place).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    asked_sizes = asked.groupBy(*place).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("turns"))
+    both = sizes.join(asked_sizes, place)
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     mine = lambda n: F.pmod(F.xxhash64("vec_id", "embedding"), n).cast("int")
-    held = indexed.join(F.broadcast(both), "leaf").withColumn("part", mine("parts")).withColumn("turn", spread("turns"))
-    sent = asked.join(F.broadcast(both), "leaf").withColumn("turn", mine("turns")).withColumn("part", spread("parts"))
-    fields = ["leaf", "part", "turn", "vec_id", "embedding", F.xxhash64("embedding").alias("vector")]
+    held = indexed.join(F.broadcast(both), place).withColumn("part", mine("parts")).withColumn("turn", spread("turns"))
+    sent = asked.join(F.broadcast(both), place).withColumn("turn", mine("turns")).withColumn("part", spread("parts"))
+    fields = [*place, "part", "turn", "vec_id", "embedding", F.xxhash64("embedding").alias("vector")]
     together = held.select(*fields, F.lit(False).alias("asks")).union(sent.select(*fields, F.lit(True)))
 
     def search(leaf: pa.Table) -> pa.Table:
@@ -196,7 +212,7 @@ def nearest(rows: DataFrame, is_query: Column, count: int = NEIGHBOURS, recall:
         asked = leaf["vector"].to_numpy()[asks][query]
         return pa.table({"query_id": ids[asks][query], "vector": asked, "vec_id": ids[~asks][best], "score": scores})
 
-    found = together.groupBy("leaf", "part", "turn").applyInArrow(search, "query_id long, vector long, vec_id long, score double")
+    found = together.groupBy(*place, "part", "turn").applyInArrow(search, "query_id long, vector long, vec_id long, score double")
     return _ranked(found, count, "query_id", "vector").select("query_id", "rank", "vec_id", "score")
 
 

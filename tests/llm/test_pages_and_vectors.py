@@ -111,3 +111,14 @@ def test_repeated_rows_take_one_place_each(spark):
     expected = [(i, n, j) for i, v in ((0, data[0]), (0, -data[0])) for n, j in enumerate(best(i, v), 1)]
     assert sorted(f for f in found if f[0] == 0) == sorted(expected)
     assert len({f[2] for f in found if f[0] == 1}) == 10
+
+
+def test_vectors_of_each_length_find_each_other(spark):
+    data = {i: np.random.default_rng(i).normal(size=8 if i < 40 else 5) for i in range(60)} | {60: np.ones(9)}
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in data.items()], "vec_id long, embedding array<double>")
+    found = nearest.nearest(rows, F.col("vec_id") % 20 == 0, count=10, recall=1.0).collect()
+    expected = []
+    for query in (0, 20, 40, 60):
+        scores = {i: v @ data[query] for i, v in data.items() if i != query and len(v) == len(data[query])}
+        expected += [(query, n, i) for n, i in enumerate(sorted(scores, key=scores.get, reverse=True)[:10], 1)]
+    assert sorted(tuple(r)[:3] for r in found) == expected
