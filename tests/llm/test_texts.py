@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyho.llm import packing, quality, repeats, simhash, token_files, tokens, transducer
 from tallyho.llm.components import connected_components
+from tallyho.llm.sampling import hashed_sample
 
 DOCS = "doc_id long, text string, n_words string, rest string"
 
@@ -177,3 +178,9 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for run in (repeats.remove_repeats, simhash.near_duplicates, packing.pack_documents, transducer.encode_texts):
         assert run(none).count() == 0
+
+
+def test_copies_do_not_shrink_a_sample(spark):
+    rows = spark.range(10_000).select((F.col("id") % 50).cast("string").alias("text"))
+    assert hashed_sample(rows, "text", 100).count() == 50
+    assert 20 <= hashed_sample(rows, "text", 40).count() <= 40
