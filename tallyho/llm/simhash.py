@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyho.llm.components import connected_components, merge_labels
 from tallyho.llm.sampling import hashed_sample
@@ -55,15 +56,21 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(starts), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, bits)`` for every row of ``docs(doc_id, text)``, the fingerprint as a signed long."""
+def _marked(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """The first column of ``rows``, and as ``bits`` the fingerprint of the text in the second as a signed long."""
+    schema = StructType([rows.schema[0], StructField("bits", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(x.as_py(), shingle_words) for x in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], schema.names)
+
+    return rows.mapInArrow(run, schema)
+
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, bits long")
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``(doc_id, bits)`` for every row of ``docs(doc_id, text)``, the fingerprint as a signed long."""
+    return _marked(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), shingle_words)
 
 
 def bit_blocks(max_distance: int) -> tuple[list[int], int]:
@@ -145,6 +152,15 @@ def near_links(bits: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: in
     return routed.groupBy("tree", "leaf").applyInPandas(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of ``docs``, and for each different one ``(bits, first, component)``: its smallest ``doc_id`` and its group."""
+    marked = saved(fingerprints(docs, shingle_words), "fingerprints")
+    classes = saved(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "fingerprint-classes")
+    groups = saved(connected_components(near_links(classes.select("bits"), max_distance)), "fingerprint-groups")
+    linked = classes.join(groups, F.col("bits") == F.col("node"), "left")
+    return marked, linked.select("bits", "first", F.coalesce("component", "bits").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -154,11 +170,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     zero and are linked like any other; rows without a ``doc_id`` take part, but name no
     component. Repeated rows are returned as often as they occur; other columns are ignored.
     """
-    marked = saved(fingerprints(docs, shingle_words), "fingerprints")
-    classes = saved(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "fingerprint-classes")
-    groups = saved(connected_components(near_links(classes.select("bits"), max_distance)), "fingerprint-groups")
-    linked = classes.join(groups, F.col("bits") == F.col("node"), "left")
-    linked = linked.select("bits", "first", F.coalesce("component", "bits").alias("component"))
+    marked, linked = _grouped(docs, shingle_words, max_distance)
     lowest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     named = linked.join(lowest, "component").select("bits", "component_id")
     return marked.join(named, "bits").select(
@@ -172,15 +184,23 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def first_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay; of rows that share one, one stays.
+    Rows are judged by their own texts: different texts under one ``doc_id`` are kept or dropped
+    apart, and rows without a ``doc_id`` are kept only where no other row of the group has one.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    copies = groups.groupBy("doc_id").count().where(F.col("count") > 1)
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    if not copies.isEmpty():
-        unnamed = kept.where(F.col("doc_id").isNull())
-        kept = kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).union(unnamed)
-    return kept.select(docs.columns)
+    marked, linked = _grouped(docs, SHINGLE_WORDS, MAX_DISTANCE)
+    best = linked.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "bits")).alias("best"))
+    chosen = best.select("best.first", "best.bits")
+    others = linked.join(best, "component").select("bits", F.col("best.first").alias("kept_id"), F.col("best.bits").alias("kept_bits"))
+    stays = (F.col("bits") == F.col("kept_bits")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    dropped = marked.join(others, "bits").where(~stays).select("doc_id").distinct()
+    shared = marked.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id")
+    if shared.isEmpty():
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # An id that several rows share, or none, does not tell which row is meant; the fingerprint does.
+    single = docs.where(F.col("doc_id").isNotNull()).join(dropped.union(shared), "doc_id", "left_anti").select(docs.columns)
+    unclear = docs.join(shared, "doc_id", "left_semi").select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    rows = _marked(unclear.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string")), SHINGLE_WORDS)
+    found = rows.join(chosen, "bits").where(F.col("row.doc_id").eqNullSafe(F.col("first")))
+    return single.union(found.dropDuplicates(["bits"]).select("row.*"))

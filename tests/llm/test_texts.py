@@ -184,3 +184,13 @@ def test_copies_do_not_shrink_a_sample(spark):
     rows = spark.range(10_000).select((F.col("id") % 50).cast("string").alias("text"))
     assert hashed_sample(rows, "text", 100).count() == 50
     assert 20 <= hashed_sample(rows, "text", 40).count() <= 40
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(str(rng.random()) for _ in range(30)) for _ in range(5))
+    rows = [(1, a), (2, a), (2, b), (2, c), (2, c), (3, c), (4, d), (None, d), (None, e), (None, e), (5, a)]
+    found = simhash.first_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(tuple(r) for r in found.collect()) == Counter([(1, a), (2, b), (2, c), (4, d), (None, e)])
+    found = simhash.first_of_each_group(spark, spark.createDataFrame([(1, a), (2, a), (3, b)], "doc_id long, text string"), "")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, a), (3, b)]
