@@ -26,7 +26,7 @@ from tallyho.schemas import EVENT_SCHEMA
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A flat object: one pair of braces and nothing but JSON blanks around it.
-FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"
+FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*\z"
 
 
 def single_json_value(text: Column) -> Column:

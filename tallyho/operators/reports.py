@@ -186,7 +186,7 @@ EXECUTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def daily_quality_summary(scanned: DataFrame) -> DataFrame:
     """Per day of execution_time (as written, no zone shift): reports by outcome."""
     text = F.col("execution_time")
-    valid = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") & F.try_to_timestamp(
+    valid = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z") & F.try_to_timestamp(
         text, F.lit(EXECUTION_TIME_FORMAT)
     ).isNotNull()
     dated = _readable(scanned).where(F.coalesce(valid, F.lit(False))).select(

@@ -27,7 +27,7 @@ def composed(text: pa.Array) -> pa.Array:
 
 def written_date(text: Column) -> Column:
     """The date of ``yyyy-MM-dd``, ``dd/MM/yyyy`` or ``yyyy-MM-dd HH:mm:ss`` text; NULL for any other."""
-    turned = F.regexp_replace(text, r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$2-$1")
+    turned = F.regexp_replace(text, r"^(\d{2})/(\d{2})/(\d{4})\z", "$3-$2-$1")
     return F.when(turned.rlike(r"^\d{4}-\d{2}-\d{2}\z"), turned.try_cast("date")).when(
         text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), text.try_cast("timestamp_ntz").cast("date")
     )

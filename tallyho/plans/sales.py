@@ -106,7 +106,7 @@ ORDER_QUANTITIES_SQL = (
 def unparsed_quantities(lines: DataFrame) -> DataFrame:
     """Non-blank quantity texts the lenient cast turns into NULL, with lines and orders."""
     raw = F.col("quantity")
-    failing = lines.where(raw.isNotNull() & ~raw.rlike(r"^\s*$") & lenient_double(raw).isNull())
+    failing = lines.where(raw.isNotNull() & ~raw.rlike(r"^\s*\z") & lenient_double(raw).isNull())
     return failing.groupBy(raw.alias("raw")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
@@ -167,7 +167,7 @@ BRONZE_CUSTOMER_TOTALS_SQL = (
 
 def _cleaned_name(name):
     # Outer blanks removed and inner runs of blanks collapsed to one space.
-    return F.regexp_replace(F.regexp_replace(name, r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.regexp_replace(F.regexp_replace(name, r"^\s+|\s+\z", ""), r"\s+", " ")
 
 
 def name_variants(lines: DataFrame, column: str = "customer_name") -> DataFrame:

@@ -67,7 +67,7 @@ json_values = st.recursive(
     lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=4), inner, max_size=3)),
     max_leaves=6,
 )
-suffixes = st.sampled_from(["", " ", "\n", " x", "{}", ',{"a":1}', "}", "]", '{"b":2}', "\t\r\n"])
+suffixes = st.sampled_from(["", " ", "\n", " x", "{}", ',{"a":1}', "}", "]", '{"b":2}', "\t\r\n", "\u2028", "\u0085"])
 
 
 @settings(max_examples=30, deadline=None)

@@ -35,6 +35,7 @@ BODIES = [
     ("g.json", T0, '{"pipeline": "p", "status": "success"}'),
     ("h.json", T0, '{"run_id": "r5", "status": "success"}'),
     ("i.json", T0, '{"run_id": "r6", "status": "SUCCESS"}{"run_id": "r6"}'),
+    ("j.json", T0, '{"run_id": "r7", "status": "SUCCESS"}\u2028'),
 ]
 
 
@@ -46,7 +47,7 @@ def scanned(spark):
 def test_scan_flags_unreadable_files_and_keeps_every_file(scanned):
     rows = {r.path: r for r in scanned.collect()}
     assert len(rows) == len(BODIES)
-    assert {p for p, r in rows.items() if not r.readable} == {"c.json", "d.json", "e.json", "f.json", "i.json"}
+    assert {p for p, r in rows.items() if not r.readable} == {"c.json", "d.json", "e.json", "f.json", "i.json", "j.json"}
     assert rows["d.json"].run_id is None and rows["c.json"].status is None
     assert rows["b1.json"].checks[0].actual == "-3"
     assert rows["a.json"].checks[0].actual is None
