@@ -44,7 +44,9 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 #: Elements that an implied end does not reach beyond.
 BOUNDS = frozenset("body article section main div table ul ol dl nav aside header footer form blockquote".split())
 #: Elements that follow the one that holds them, by kind; text blocks are kind 0, others 4, and the page itself 5.
-LEAVES = {"p": 1, "li": 3, "td": 3, "dd": 3} | {f"h{i}": 2 for i in range(1, 7)}
+LEAVES = {"p": 1} | {f"h{i}": 2 for i in range(1, 7)} | dict.fromkeys(
+    "li td th tr thead tbody tfoot caption dt dd figure figcaption blockquote pre".split(), 3
+)
 PAGE = 5
 ARTICLE_WORDS = frozenset("article main content post entry story body text blog page news".split())
 OTHER_WORDS = frozenset(
@@ -66,7 +68,7 @@ class PageTree(HTMLParser):
         self._open, self._children = [(0, "")], [0]
         self._parts: list[str] = []
         self._linked = self._link = 0
-        self._hidden = ""
+        self._hidden: list[str] = []  # a hidden element and what is open inside it
         self.feed(html)
         self.close()
         self._flush()
@@ -87,15 +89,16 @@ class PageTree(HTMLParser):
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in HIDDEN:
-            self._hidden = self._hidden or tag
+        if self._hidden or tag in HIDDEN:
+            if tag not in VOID:
+                self._hidden.append(tag)
             return
         if tag in INLINE:
             self._link += tag == "a"
             if tag == "br":
                 self._parts.append(" ")
             return
-        self._hidden, self._link = "", 0
+        self._link = 0
         self._flush()
         if tag in VOID:
             return
@@ -112,9 +115,16 @@ class PageTree(HTMLParser):
         self._open.append((self._add(words, kind), tag))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == self._hidden:
-            self._hidden = ""
-        elif tag == "a":
+        if tag in self._hidden:
+            while self._hidden.pop() != tag:
+                pass
+            return
+        if self._hidden:
+            # Only the end of an element around it closes a hidden one that has no end tag.
+            if tag in INLINE or all(tag != name for _, name in self._open):
+                return
+            self._hidden = []
+        if tag == "a":
             self._link = max(0, self._link - 1)
         elif tag not in INLINE and tag not in HIDDEN:
             self._flush()
@@ -216,7 +226,24 @@ def composed_page(texts: Sequence[str], rng: np.random.Generator) -> tuple[str,
     brief = rng.random() < 0.3
     count, longest = (rng.integers(1, 3), 3) if brief else (rng.integers(1, 12), 6)
     article = [tagged(words(rng.integers(2, 12)))] + [tagged(words(int(np.exp(rng.uniform(1, longest))))) for _ in range(count)]
-    body = f"<h1>{escape(article[0])}</h1>" + "".join(f"<p>{escape(t)}</p>" for t in article[1:])
+    shapes = {
+        "<figure><img src=a.png><figcaption>{}</figcaption></figure>": 0.04,
+        "<blockquote>{}</blockquote>": 0.03,
+        "<ul><li>{}</li></ul>": 0.04,
+        "<table><tr><td>{}</td></tr></table>": 0.04,
+    }
+
+    def part(text: str) -> str:
+        """A paragraph of the article, or now and then a caption, a quotation, a list or a table."""
+        shape = rng.choice(["<p>{}</p>", *shapes], p=[1 - sum(shapes.values()), *shapes.values()])
+        if "<li>" in shape or "<td>" in shape:
+            rows = [tagged(words(rng.integers(1, 9))) for _ in range(rng.integers(1, 7))]
+            article.extend(rows)
+            text = ("</li><li>" if "<li>" in shape else pick("</td><td>", "</td></tr><tr><td>")).join([escape(text), *map(escape, rows)])
+            return shape.format(text)
+        return shape.format(escape(text))
+
+    body = f"<h1>{escape(article[0])}</h1>" + "".join([part(t) for t in article[1:]])
     short = lambda: f"<p>{escape(words(rng.integers(5, 25)))}</p>"
     inner = box("aside", ["related", "ad", "share", "newsletter"], links(3) if rng.random() < 0.5 else short())
     if rng.random() < 0.3:

@@ -118,10 +118,14 @@ class LineField:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, rounds: int = 150) -> LineField:
-        """The field that makes the labels of the texts' lines most likely (Adam, with a small ridge penalty)."""
+        """The field that makes the labels of the texts' lines most likely (Adam, with a small ridge penalty).
+
+        Without any text, it is the field that gives every text 0.5.
+        """
         parts = [line_features(data, offsets) for _, data, offsets in text_blocks(texts)]
         if not parts:
-            return cls(np.zeros(1), np.ones(1), np.zeros(1), 0.0, 0.0)
+            width = line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
+            return cls(np.zeros(width), np.ones(width), np.zeros(width), 0.0, 0.0)
         x, length, lines = (np.concatenate(p) for p in zip(*parts))
         centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
         x = (x - centre) / scale
@@ -168,7 +172,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineField:
-    """A field fitted on up to ``documents`` labelled rows of ``docs(doc_id, text)``, chosen by a hash of their id."""
+    """A field fitted on up to ``documents`` labelled rows of ``docs(doc_id, text)``, chosen by a hash of their id.
+
+    If no row can be used (no labels, or only texts above ``TRAINING_CHARS``), the field gives every text 0.5.
+    """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     chosen = hashed_sample(known, "doc_id", documents)
     rows = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARS).join(F.broadcast(chosen), "doc_id")
@@ -189,7 +196,8 @@ def quality_score(field: LineField) -> callable:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every row of ``documents``, null and empty texts included (they score as one empty line).
 
-    ``held_out`` marks the documents whose labels had no part in the fit.
+    ``held_out`` marks the documents whose labels had no part in the fit. Without any usable label, every
+    document scores 0.5. Repeated rows are scored as often as they occur.
     """
     docs = read_table(spark, sf_dir, "documents")
     score = quality_score(fit_quality(docs, read_table(spark, sf_dir, "labels")))
@@ -198,6 +206,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows of ``docs`` that the quality field accepts."""
+    """The rows of ``docs`` that the quality field accepts: those of a score of 0.5 or more.
+
+    Null and empty texts are judged as one empty line. Without any usable label, all rows stay.
+    """
     score = quality_score(fit_quality(docs, read_table(spark, sf_dir, "labels")))
     return docs.where(score("text") >= 0.5)

@@ -220,7 +220,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document of ``documents``: its words, how many were repeated elsewhere, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    single = F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), "^ | $", "")
+    single = F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), r"^ | \z", "")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single, 256).alias("kept_sha256"))
 
 

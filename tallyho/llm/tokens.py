@@ -41,7 +41,8 @@ class WordIds(dict):
 
     def _encode(self, word: bytes) -> bytes:
         text = word.decode()
-        if text[-1] in ",." and text[-2:-1].isalpha():
+        # A point stands alone after a letter, but joins a mark, such as the one that lower-casing gives a dotted capital I.
+        if text[-1] in ",." and text[:-1].lower()[-1:].isalpha():
             return self[word[:-1]] + self[word[-1:]]
         lower = text.lower()
         if lower != text and lower.isascii():
