@@ -20,7 +20,7 @@ from tallyho.operators.aggregates import customer_totals, sum_by
 from tallyho.plans.sql import lenient_double_sql
 from tallyho.plans.tables import read_table
 from tallyho.session import scratch_root
-from tallyho.sources.files import read_csv, write_csv
+from tallyho.sources.files import RANGE_BYTES, read_csv, write_csv
 
 TOTAL_COLUMN = "per_customer_sales_quantity"
 
@@ -49,18 +49,21 @@ def customer_sales_etl(
     dst: str,
     schema: T.StructType | str | None = None,
     multiline: bool = True,
+    range_bytes: int | None = RANGE_BYTES,
 ) -> DataFrame:
     """Total quantity per customer of the CSV export at ``src``, written to ``dst``.
 
     Without ``schema`` every column is read as text, so names keep their
     spelling (``007`` is not ``7``) and the quantity is read leniently from what
-    was written. ``multiline=False`` lets Spark split large files, for exports
-    without line breaks inside fields. The totals are written as CSV with a
+    was written. Files above ``range_bytes`` are read by several tasks, also if
+    fields hold line breaks; ``multiline=False`` does so in one pass, for exports
+    without any. The totals are written as CSV with a
     header, replacing earlier output, and returned as a DataFrame. They are
     checkpointed first, so the export is read once.
     """
     scratch_root(spark)
-    totals = customer_sales_totals(read_csv(spark, src, schema=schema, infer=False, multiline=multiline)).checkpoint()
+    orders = read_csv(spark, src, schema=schema, infer=False, multiline=multiline, range_bytes=range_bytes)
+    totals = customer_sales_totals(orders).checkpoint()
     write_csv(totals, dst)
     return totals
 

@@ -1,8 +1,7 @@
 """File-based sources and sinks: CSV exports, Parquet sinks, catalog tables.
 
-Scale notes. A CSV read with ``multiLine`` cannot split a file, so each file is
-one task: exports without line breaks in their fields are better read without
-it. Schema inference costs a full extra pass over the input. Parquet reads prune columns and push filters into the
+Scale notes. Spark cannot split a CSV file read with ``multiLine``, so large
+files are read in byte ranges (:mod:`tallyho.sources.csv_ranges`). Schema inference costs a full extra pass over the input. Parquet reads prune columns and push filters into the
 scan, so tables are kept in Parquet wherever we choose the format.
 """
 
@@ -11,10 +10,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyho.schemas import EVENT_SCHEMA
 from tallyho.session import is_file
+from tallyho.sources.csv_ranges import read_csv_ranges
+
+#: Larger CSV files are read by several tasks, each of about so many bytes.
+RANGE_BYTES = 128 << 20
 
 
 def read_csv(
@@ -24,6 +28,7 @@ def read_csv(
     multiline: bool = True,
     escape: str = '"',
     infer: bool = True,
+    range_bytes: int | None = RANGE_BYTES,
 ) -> DataFrame:
     """Read a CSV export with a header row.
 
@@ -32,7 +37,15 @@ def read_csv(
     fields may hold line breaks (``multiline``) and quotes doubled inside them
     (``escape='"'``, as spreadsheet exports write them). Leading and trailing
     blanks of fields are kept; an empty field reads as NULL.
+
+    Files of more than ``range_bytes`` are split, which needs quotes as RFC 4180 has them; with None,
+    or if types are inferred, each file is read by one task.
     """
+    if range_bytes and multiline and escape == '"' and (schema is not None or not infer):
+        # Only file sizes are read here.
+        largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+        if (largest or 0) > range_bytes:
+            return read_csv_ranges(spark, path, range_bytes, schema)
     reader = (
         spark.read.option("header", True)
         .option("multiLine", multiline)
