@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyho.functions.json_codec import parse_sales
+from tallyho.operators.topics import landing_differences
 from tallyho.plans.tables import read_table, table_path
 from tallyho.plans.topics import PARSED_TOPIC_SQL
 from tallyho.schemas import EVENT_SCHEMA, NUMBERED_ENVELOPE_SCHEMA
@@ -62,15 +63,6 @@ def resent(deliveries: DataFrame) -> DataFrame:
     return found.select("topic", "partition", "message_id", "value", *columns).distinct()
 
 
-def landing_differences(messages: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Pairs of customer and quantity that landed more or less often than they were delivered."""
-    sides = parse_sales(messages).withColumns({"d": F.lit(1), "l": F.lit(0)}).unionByName(
-        bronze.select("customer", "quantity").withColumns({"d": F.lit(0), "l": F.lit(1)})
-    )
-    counts = sides.groupBy("customer", "quantity").agg(F.sum("d").alias("delivered"), F.sum("l").alias("landed"))
-    return counts.withColumn("difference", F.col("landed") - F.col("delivered")).where("difference <> 0")
-
-
 def deduplicated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every message of ``producer_messages`` once; return the committed sink."""
     run = new_run_dir(spark, "deduplicated")
@@ -95,14 +87,14 @@ def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_differences(read_table(spark, tables_dir, "topic_messages"), read_table(spark, tables_dir, "bronze_sales"))
 
 
-_PARSED_DELIVERIES_SQL = PARSED_TOPIC_SQL.replace("FROM topic_messages", "FROM producer_messages")
+PARSED_DELIVERIES_SQL = PARSED_TOPIC_SQL.replace("FROM topic_messages", "FROM producer_messages")
 _MESSAGES_SQL = (
     "SELECT any_value(customer) AS customer, any_value(quantity) AS quantity, MIN(\"timestamp\") AS sent "
-    f"FROM ({_PARSED_DELIVERIES_SQL}) "
+    f"FROM ({PARSED_DELIVERIES_SQL}) "
     "GROUP BY topic, \"partition\", message_id, value, CASE WHEN message_id IS NULL THEN \"offset\" END"
 )
 DEDUPLICATED_SALES_SQL = (
-    f"SELECT message_id, any_value(customer) AS customer, any_value(quantity) AS quantity FROM ({_PARSED_DELIVERIES_SQL}) "
+    f"SELECT message_id, any_value(customer) AS customer, any_value(quantity) AS quantity FROM ({PARSED_DELIVERIES_SQL}) "
     'GROUP BY topic, "partition", message_id, CASE WHEN message_id IS NOT NULL THEN value END, '
     'CASE WHEN message_id IS NULL THEN "offset" END'
 )

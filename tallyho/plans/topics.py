@@ -15,12 +15,14 @@ from tallyho.functions.json_codec import encode_json, parse_sales
 from tallyho.operators.preview import preview
 from tallyho.operators.topics import late_messages, message_null_profile, replayed_messages, topic_partition_stats
 from tallyho.plans.tables import read_table, table_path
-from tallyho.schemas import ENVELOPE_SCHEMA, QUARANTINE_SCHEMA
+from tallyho.schemas import ENVELOPE_SCHEMA, EVENT_SCHEMA, QUARANTINE_SCHEMA
 from tallyho.session import new_run_dir
 from tallyho.sources.files import read_bronze
 from tallyho.sources.topics import FileTopic, read_topic, write_topic
+from tallyho.sources.versions import Sink, SinkTables
 from tallyho.streaming.ingest import append_stream, quarantining_ingest, run_until_idle, sales_ingest
 from tallyho.streaming.totals import read_customer_totals, stream_customer_totals
+from tallyho.streaming.upkeep import recover_quarantined
 
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
@@ -164,6 +166,16 @@ def quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, tables[1], QUARANTINE_SCHEMA)
 
 
+def recovered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the topic with faulty messages set aside, then move those that still state a sale legibly; return the moved ones."""
+    run = new_run_dir(spark, "recovery")
+    sinks = {"sales": Sink(f"{run}/sales", EVENT_SCHEMA), "quarantine": Sink(f"{run}/quarantine", QUARANTINE_SCHEMA)}
+    paths = (sink.path for sink in sinks.values())
+    for query in quarantining_ingest(spark, topic_of(tables_dir), *paths, f"{run}/checkpoint", available_now=True):
+        run_until_idle(query)
+    return recover_quarantined(spark, SinkTables(f"{run}/versions", sinks))
+
+
 QUARANTINED_SQL = (
     'SELECT topic, "partition", "offset", "timestamp", value, customer, quantity, customer IS NULL AS missing_customer, '
     "quantity IS NULL AS missing_quantity, COALESCE(quantity <= 0, false) AS non_positive_quantity "

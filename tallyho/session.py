@@ -32,6 +32,21 @@ def build_session(app_name: str = "tallyho", master: str | None = None, **conf:
     return builder.getOrCreate()
 
 
+def session_with(spark: SparkSession, **conf: object) -> SparkSession:
+    """A new session with the settings of ``spark``, but for those in ``conf`` (dots as in Spark's names)."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | conf).items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def file_ranges(spark: SparkSession, size: int) -> SparkSession:
+    """A session whose file scans give each task ``size`` bytes, however many tasks could run at once."""
+    settings = {"maxPartitionBytes": size, "minPartitionNum": 1, "openCostInBytes": 0}
+    return session_with(spark, **{f"spark.sql.files.{k}": v for k, v in settings.items()})
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate output: the session's checkpoint dir.
 
@@ -95,3 +110,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (none if absent), for folders known to hold few."""
     fs, hpath = _hadoop_path(spark, path)
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to ``path`` in one step: readers see all of it or no file. An existing file is an error."""
+    jvm, written = spark.sparkContext._jvm, f"{path}.{uuid.uuid4().hex}.tmp"
+    fs, source = _hadoop_path(spark, written)
+    out = fs.create(source, False)
+    out.write(text.encode())
+    out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    never_replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(source), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), never_replace)
+    except Exception as error:
+        fs.delete(source, False)
+        if "FileAlreadyExistsException" in str(error):
+            raise FileExistsError(path) from None
+        raise

@@ -2,11 +2,17 @@
 
 from tallyho.sources.files import id_range, read_bronze, read_csv, read_files, replace_table, write_csv
 from tallyho.sources.reports import read_report_files, read_reports, write_report
-from tallyho.sources.topics import FileTopic, KafkaTopic, read_topic, write_topic
+from tallyho.sources.topics import FileTopic, KafkaTopic, LogTopic, append_messages, read_topic, write_topic
+from tallyho.sources.versions import Sink, SinkTables, VersionConflict
 
 __all__ = [
     "FileTopic",
     "KafkaTopic",
+    "LogTopic",
+    "Sink",
+    "SinkTables",
+    "VersionConflict",
+    "append_messages",
     "id_range",
     "read_bronze",
     "read_csv",

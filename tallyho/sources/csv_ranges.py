@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyho.session import scratch_root
+from tallyho.session import file_ranges, scratch_root
 
 #: A record by the rules above; line breaks may stand in quoted fields only.
 WELL_FORMED = r'^(?:"(?:[^"]|"")*"|[^"\n,]*)(?:,(?:"(?:[^"]|"")*"|[^"\n,]*))*\r?$'
@@ -146,14 +146,7 @@ def read_csv_ranges(spark: SparkSession, path: str, range_bytes: int, schema: T.
         header = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         schema = header.option("inferSchema", False).csv(path).schema
     # A session of its own, with the caller's settings, fixes the ranges for both passes.
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
-    session.conf.set("spark.sql.files.minPartitionNum", 1)
-    session.conf.set("spark.sql.files.openCostInBytes", 0)
-    text = session.read.option("lineSep", "\n").text(path)
+    text = file_ranges(spark, range_bytes).read.option("lineSep", "\n").text(path)
     lines = text.select("value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
 
     # One row per range from here on: what crosses its ends, never its records.

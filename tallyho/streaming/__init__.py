@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: the sales ingests, merging of their files, and running customer totals."""
+"""Structured Streaming jobs: the sales ingests, repairs of their tables, and running customer totals."""
 
 from tallyho.streaming.ingest import (
     CheckpointMismatch,
@@ -9,23 +9,24 @@ from tallyho.streaming.ingest import (
     run_until_idle,
     sales_ingest,
 )
-from tallyho.streaming.merging import merge_sink_files
 from tallyho.streaming.totals import (
     compact_customer_totals,
     read_customer_totals,
     running_totals,
     stream_customer_totals,
 )
+from tallyho.streaming.upkeep import backfill_sales, recover_quarantined
 
 __all__ = [
     "CheckpointMismatch",
     "append_stream",
+    "backfill_sales",
     "compact_customer_totals",
     "deduplicated_ingest",
     "guard_checkpoint",
-    "merge_sink_files",
     "quarantining_ingest",
     "read_customer_totals",
+    "recover_quarantined",
     "run_until_idle",
     "running_totals",
     "sales_ingest",

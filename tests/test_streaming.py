@@ -11,7 +11,6 @@ from tallyho.streaming import (
     CheckpointMismatch,
     compact_customer_totals,
     deduplicated_ingest,
-    merge_sink_files,
     quarantining_ingest,
     read_customer_totals,
     run_until_idle,
@@ -252,26 +251,3 @@ def test_messages_land_once_across_restarts(spark, scratch):
     got = spark.read.parquet(f"{scratch}/sink").select("message_id", "customer", "quantity").collect()
     expected = [(1, "A", 1), (None, "A", 1), (2, "A", 1), (3, None, None), (1, "A", 2), (None, "A", 1)]
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
-
-
-def test_merged_files_follow_the_ingest(spark, scratch):
-    topic, merged = FileTopic(os.path.join(scratch, "topic"), max_files_per_trigger=1), f"{scratch}/merged"
-
-    def files(path):
-        return read_bronze(spark, path).select("_metadata.file_path").distinct().count()
-
-    def merge():
-        run_until_idle(merge_sink_files(spark, f"{scratch}/sink", merged, f"{scratch}/merge-ck"))
-        return read_bronze(spark, merged)
-
-    publish_demo(spark, topic)
-    assert ingest(spark, topic, scratch).count() == 100
-    part = [n for n in os.listdir(f"{scratch}/sink") if n.endswith(".parquet")][0]
-    with open(f"{scratch}/sink/{part}", "rb") as src, open(f"{scratch}/sink/part-stray.parquet", "wb") as dst:
-        dst.write(src.read())
-    assert merge().count() == 100
-    assert files(merged) == 1 < files(f"{scratch}/sink")
-    assert merge().count() == 100
-    publish_demo(spark, topic)
-    assert ingest(spark, topic, scratch).count() == 200
-    assert sorted(map(tuple, merge().collect())) == sorted(map(tuple, read_bronze(spark, f"{scratch}/sink").collect()))
