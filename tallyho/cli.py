@@ -141,7 +141,7 @@ def main(argv: list[str] | None = None) -> int:
             if args.files:
                 reports = scan_report_files(read_report_files(spark, args.reports)).where("readable")
             else:
-                reports = read_reports(spark, args.reports, strict=False)
+                reports = read_reports(spark, args.reports, strict=False, run_id=args.run_id)
             enforce(run_verdict(reports, args.run_id), args.run_id).show()
         elif args.command == "produce":
             from tallyho.functions import derive_sales, encode_json

@@ -2,7 +2,9 @@
 
 A :class:`Metric` is a display name plus an aggregate ``Column`` yielding a
 double. Metrics of one table are meant to be evaluated together in a single
-``agg`` so the table is scanned once whatever the number of checks.
+``agg`` so the table is scanned once whatever the number of checks. Counts
+are plain ones, which Spark can answer from the footers of Parquet files (see
+:func:`tallyho.sources.files.footer_session`).
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def row_count() -> Metric:
 
 def missing_count(column: str) -> Metric:
     """Rows whose ``column`` is NULL. Empty text and NaN are not missing."""
-    return Metric(f"missing_count({column})", F.count_if(F.col(column).isNull()).cast("double"))
+    return Metric(f"missing_count({column})", (F.count(F.lit(1)) - F.count(F.col(column))).cast("double"))
 
 
 def minimum(column: str) -> Metric:
@@ -60,6 +62,11 @@ def metric(kind: str, column: str | None = None) -> Metric:
     return METRICS[kind](column)
 
 
+def measures(specs: Sequence[tuple[str, str | None]]) -> list[Column]:
+    """The metrics ``specs`` (kind and column) as aggregates named ``m0``, ``m1``, ..."""
+    return [metric(kind, column).column.alias(f"m{i}") for i, (kind, column) in enumerate(specs)]
+
+
 def sum_by(df: DataFrame, keys: str | Sequence[str], measure: str, alias: str) -> DataFrame:
     """Sum ``measure`` per key under ``alias``.
 
@@ -89,7 +96,7 @@ def missing_by_column(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     names = list(df.columns if columns is None else columns)
     if not names:
         return df.sparkSession.createDataFrame([], "column_name STRING, missing BIGINT")
-    counts = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}") for i, c in enumerate(names)])
+    counts = df.agg(*[(F.count(F.lit(1)) - F.count(F.col(f"`{c}`"))).alias(f"m{i}") for i, c in enumerate(names)])
     rows = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing")) for i, c in enumerate(names)]
     )

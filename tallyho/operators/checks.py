@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.operators.aggregates import metric, validate_metric
+from tallyho.operators.aggregates import measures, metric, validate_metric
 
 OPS = (">", "=", "<")
 STATUSES = ("PASSED", "FAILED", "WARNED")
@@ -101,15 +101,24 @@ def run_checks(df: DataFrame, checks: Sequence[Check] = DEFAULT_CHECKS) -> DataF
     """
     if not checks:
         return df.sparkSession.createDataFrame([], "ordinal INT, name STRING, actual DOUBLE, status STRING")
-    aliases: dict[tuple[str, str | None], str] = {}
-    for check in checks:
-        aliases.setdefault((check.metric, check.column), f"m{len(aliases)}")
-    measured = df.agg(
-        *[metric(kind, column).column.alias(alias) for (kind, column), alias in aliases.items()]
-    )
+    return check_results(df.agg(*check_measures(checks)), checks)
+
+
+def _specs(checks: Sequence[Check]) -> list[tuple[str, str | None]]:
+    return list(dict.fromkeys((check.metric, check.column) for check in checks))
+
+
+def check_measures(checks: Sequence[Check]) -> list[Column]:
+    """The aggregates that ``checks`` need, each once; they can also be observed while a table is written."""
+    return measures(_specs(checks))
+
+
+def check_results(measured: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The outcome of ``checks`` from the one row of their :func:`check_measures`."""
+    names = {spec: f"m{i}" for i, spec in enumerate(_specs(checks))}
     rows = []
     for ordinal, check in enumerate(checks, start=1):
-        actual = F.col(aliases[(check.metric, check.column)])
+        actual = F.col(names[(check.metric, check.column)])
         rows.append(
             F.struct(
                 F.lit(ordinal).cast("int").alias("ordinal"),
@@ -141,9 +150,7 @@ def _measure(spark, specs: list[tuple[str, str, str | None]], targets: Mapping[s
     parts = []
     for table, wanted in sorted(by_table.items()):
         wanted = sorted(wanted, key=lambda s: (s[0], s[1] or ""))
-        measured = targets[table].agg(
-            *[metric(kind, column).column.alias(f"m{i}") for i, (kind, column) in enumerate(wanted)]
-        )
+        measured = targets[table].agg(*measures(wanted))
         rows = F.array(
             *[
                 F.struct(

@@ -16,7 +16,7 @@ from tallyho.operators.topics import landing_differences
 from tallyho.plans.tables import read_table, table_path
 from tallyho.plans.topics import PARSED_TOPIC_SQL
 from tallyho.schemas import EVENT_SCHEMA, NUMBERED_ENVELOPE_SCHEMA
-from tallyho.session import new_run_dir
+from tallyho.session import new_run_dir, stateful_session
 from tallyho.sources.files import read_bronze, read_parquet_stream
 from tallyho.streaming.ingest import deduplicated_ingest, run_until_idle
 
@@ -66,7 +66,7 @@ def resent(deliveries: DataFrame) -> DataFrame:
 def deduplicated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every message of ``producer_messages`` once; return the committed sink."""
     run = new_run_dir(spark, "deduplicated")
-    deliveries = read_parquet_stream(spark, table_path(tables_dir, "producer_messages"), NUMBERED_ENVELOPE_SCHEMA)
+    deliveries = read_parquet_stream(stateful_session(spark), table_path(tables_dir, "producer_messages"), NUMBERED_ENVELOPE_SCHEMA)
     run_until_idle(deduplicated_ingest(deliveries, f"{run}/sink", f"{run}/checkpoint", available_now=True))
     landed = [NUMBERED_ENVELOPE_SCHEMA["message_id"], *EVENT_SCHEMA.fields]
     return read_bronze(spark, f"{run}/sink", T.StructType(landed))

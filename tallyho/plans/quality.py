@@ -1,8 +1,8 @@
 """Quality jobs: declared check suites, reports, the bronze quality run.
 
 The bronze quality job reproduces a gate run as one Spark application:
-snapshot the committed bronze rows into a named table, evaluate the checks on
-the snapshot in one scan, store the report under the run id, then gate on the
+snapshot the committed bronze rows into a named table, measure what the checks
+need while its rows are written, store the report under the run id, then gate on the
 stored report and raise when the run did not pass. The report is stored
 before the gate decides, so a failed run always leaves its report behind.
 """
@@ -13,11 +13,11 @@ import time
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators.aggregates import missing_by_column
-from tallyho.operators.checks import DEFAULT_CHECKS, Check, evaluate_rules, run_checks, threshold_grid
+from tallyho.operators.checks import DEFAULT_CHECKS, Check, check_measures, check_results, evaluate_rules, threshold_grid
 from tallyho.operators.gate import QualityGateError, enforce, run_verdict
 from tallyho.operators.preview import preview
 from tallyho.operators.reports import build_report, summarise_suites
@@ -25,7 +25,7 @@ from tallyho.plans.sales import order_lines_as_read
 from tallyho.plans.sql import lenient_double_sql
 from tallyho.plans.tables import read_table
 from tallyho.session import new_run_dir
-from tallyho.sources.files import read_bronze, replace_table
+from tallyho.sources.files import footer_session, read_bronze, replace_table
 from tallyho.sources.reports import read_reports, write_report
 
 # The measured values every rule is tried against when tabulating its outcomes.
@@ -102,8 +102,8 @@ SUITE_REPORTS_SQL = (
 
 
 def bronze_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NULL count per column of ``bronze_sales``, in one scan."""
-    return missing_by_column(read_table(spark, tables_dir, "bronze_sales"), ["customer", "quantity"])
+    """NULL count per column of ``bronze_sales``, from the footers of its files."""
+    return missing_by_column(read_table(footer_session(spark), tables_dir, "bronze_sales"), ["customer", "quantity"])
 
 
 BRONZE_MISSING_COUNTS_SQL = (
@@ -177,14 +177,16 @@ def bronze_quality_job(
     """
     started = time.time()
     execution_time = datetime.now().strftime("%Y-%m-%d %H:%M:%S")
-    snapshot = replace_table(read_bronze(spark, path), snapshot_table, snapshot_path)
-    # One row per check reaches the driver: the suite's size, not the data's.
-    measured = run_checks(snapshot, checks).collect()
-    results = spark.createDataFrame(measured, "ordinal INT, name STRING, actual DOUBLE, status STRING")
+    bronze, observed = read_bronze(spark, path), Observation()
+    measures = check_measures(checks)
+    replace_table(bronze.observe(observed, F.count(F.lit(1)).alias("rows"), *measures), snapshot_table, snapshot_path)
+    names = [f"m{i}" for i in range(len(measures))]
+    measured = spark.createDataFrame([tuple(observed.get[m] for m in names)], ", ".join(f"{m} DOUBLE" for m in names))
+    results = check_results(measured, checks)
     report = build_report(results, run_id, pipeline, execution_time, time.time() - started)
     write_report(report, report_path)
     # A damaged report of an earlier run has no run id, so it has no say in this one.
-    stored = read_reports(spark, report_path, strict=False)
+    stored = read_reports(spark, report_path, strict=False, run_id=run_id)
     verdict = run_verdict(stored, run_id)
     if raise_on_failure:
         try:

@@ -47,6 +47,15 @@ def file_ranges(spark: SparkSession, size: int) -> SparkSession:
     return session_with(spark, **{f"spark.sql.files.{k}": v for k, v in settings.items()})
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose streams keep their state on disk (RocksDB) instead of in executor memory.
+
+    A stream must be resumed on the kind of store that it was started on.
+    """
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return session_with(spark, **{"spark.sql.streaming.stateStore.providerClass": provider})
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate output: the session's checkpoint dir.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyho.schemas import EVENT_SCHEMA
-from tallyho.session import is_file
+from tallyho.session import is_file, session_with
 from tallyho.sources.csv_ranges import read_csv_ranges
 
 #: Larger CSV files are read by several tasks, each of about so many bytes.
@@ -96,27 +96,43 @@ def id_range(spark: SparkSession, start: int, end: int, num_partitions: int | No
 
 
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Drop table ``name`` if present and recreate it holding the rows of ``df``.
-
-    Without ``path`` the table is a Parquet table managed by the catalog. With
-    ``path`` each load goes to a new folder below it and the table is
-    re-pointed there, so earlier loads stay on storage until their owner
-    removes them and nothing is deleted here. Running it twice gives the same
-    table, not a doubled one. Replacement is not atomic: readers between the
-    drop and the create see no table.
+    """Make ``name`` hold the rows of ``df`` and nothing else.
+
+    With ``path`` each load goes to a new folder below it, and ``name`` is a view that is switched
+    to it in one step: readers see all of the old rows or all of the new ones at any time. Earlier
+    loads stay on storage until their owner removes them. Without ``path`` the catalog manages a
+    Parquet table, which is dropped and written anew; meanwhile, readers find no whole table.
     """
     spark = df.sparkSession
     if path is None:
+        if _is_view(spark, name):
+            spark.sql(f"DROP VIEW {name}")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         df.write.format("parquet").saveAsTable(name)
         return spark.table(name)
     location = f"{path.rstrip('/')}/load-{uuid.uuid4().hex}"
     df.write.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
+    if not _is_view(spark, name):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location.replace('`', '``')}`")
     return spark.table(name)
 
 
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+
+
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that counts rows and values of Parquet tables by their files' footers.
+
+    That holds for tables read through it, if they are counted as a whole and nothing else is
+    computed; other queries scan them as usual. Plain minima and maxima would be taken from footers
+    too, but fail for a file that holds NULLs only, so the ``min`` metric is written as one that is scanned.
+    """
+    settings = {"spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text", "spark.sql.parquet.aggregatePushdown": True}
+    return session_with(spark, **settings)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """``path`` in a form Spark's file stream source accepts.
 
