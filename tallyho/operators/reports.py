@@ -9,7 +9,7 @@ are not a single JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.json_codec import STRICT_JSON, single_json_value
@@ -246,3 +246,36 @@ def retried_runs(scanned: DataFrame) -> DataFrame:
         "last_modified",
         F.col("_l.status").alias("last_status"),
     )
+
+
+def quality_incidents(scanned: DataFrame) -> DataFrame:
+    """Unbroken series of failing reports per pipeline and check: first and last failure, their number, and the recovery.
+
+    Reports are ordered by ``modified``, then ``path``; only those that list the check count, and one fails
+    if any of its entries of that name is FAILED. ``resolved`` is when the next one passed, or NULL.
+
+    A series is known by the last passing report before it, which the report that ends it has in common.
+    That report is found as a running maximum: within each day, and over the days before from one
+    row a day, so no window spans the whole history of a check.
+    """
+    keys = ["pipeline", "name"]
+    entries = _readable(scanned).where(F.col("pipeline").isNotNull()).select("pipeline", "path", "modified", F.inline("checks"))
+    failing = F.coalesce(F.max(F.col("status") == "FAILED"), F.lit(False))
+    listed = entries.where(F.col("name").isNotNull()).groupBy(*keys, "modified", "path").agg(failing.alias("fails"))
+    place = F.struct("modified", "path")
+    dated = listed.withColumns({"day": F.to_date("modified"), "_passed": F.when(~F.col("fails"), place)})
+    daily = dated.groupBy(*keys, "day").agg(F.max("_passed").alias("_passed"))
+    days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = daily.select(*keys, "day", F.max("_passed").over(days).alias("_earlier"))
+    today = Window.partitionBy(*keys, "day").orderBy("modified", "path").rowsBetween(Window.unboundedPreceding, -1)
+    series = dated.withColumn("_today", F.max("_passed").over(today)).join(before, [*keys, "day"])
+    failed = lambda column: F.when(F.col("fails"), column)
+    found = series.groupBy(*keys, F.coalesce("_today", "_earlier").alias("_since")).agg(
+        F.min(failed(place)).alias("_first"),
+        F.max(failed(F.col("modified"))).alias("last_failed"),
+        F.count_if("fails").alias("failures"),
+        F.max(F.when(~F.col("fails"), F.col("modified"))).alias("resolved"),
+    )
+    return found.where("failures > 0").select(
+        *keys, F.col("_first.path").alias("first_path"), F.col("_first.modified").alias("started"), "last_failed", "failures", "resolved"
+    )

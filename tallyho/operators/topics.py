@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyho.functions.json_codec import parse_sales
+from tallyho.functions.json_codec import STRICT_JSON, parse_sales
+from tallyho.operators.reports import readable_json_object
 from tallyho.session import scratch_root
 
 
@@ -139,3 +140,28 @@ def landing_differences(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     )
     counts = sides.groupBy("customer", "quantity").agg(F.sum("d").alias("delivered"), F.sum("l").alias("landed"))
     return counts.withColumn("difference", F.col("landed") - F.col("delivered")).where("difference <> 0")
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Per topic, the top-level members that payloads have and their JSON types, with how many messages have each.
+
+    Numbers are ``integer`` if written without fraction and exponent, else ``decimal``. Payloads that are no
+    single JSON object count in a row of their own, with NULL ``field`` and ``type``.
+    """
+    payload = F.col("value").cast("string")
+    values = F.map_values(F.from_json(payload, "map<string,variant>", STRICT_JSON))
+    member = lambda entry, i: F.struct(entry["key"].alias("field"), _json_type(F.schema_of_variant(F.get(values, i)), entry["value"]).alias("type"))
+    members = F.transform(F.map_entries(F.from_json(payload, "map<string,string>", STRICT_JSON)), member)
+    none = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("type")))
+    listed = F.when(readable_json_object(payload), F.array_distinct(members)).otherwise(none)
+    return messages.select("topic", "timestamp", F.inline(listed)).groupBy("topic", "field", "type").agg(
+        F.count("*").alias("messages"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")
+    )
+
+
+def _json_type(kind: Column, text: Column) -> Column:
+    named = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+    found = F.when(text.rlike(r"^-?[0-9]+\z"), "integer").otherwise("decimal")
+    for start, name in named.items():
+        found = F.when(kind.startswith(start), name).otherwise(found)
+    return found

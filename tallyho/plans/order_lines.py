@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from tallyho.functions.casting import lenient_double
 from tallyho.plans.sql import lenient_double_sql
 from tallyho.plans.tables import read_table
-from tallyho.session import new_run_dir
+from tallyho.session import new_run_dir, scratch_root
 from tallyho.sources.files import replace_table
 
 
@@ -95,3 +95,68 @@ MONTHLY_PRODUCT_REVENUE_SQL = (
     f"SUM(quantity * CAST(unit_price AS DOUBLE)) FILTER (WHERE {_VALUED_SQL}) AS revenue "
     f"FROM ({TYPED_ORDER_LINES_SQL}) GROUP BY 1, 2"
 )
+
+
+def _valued() -> Column:
+    usable = F.col("unit_price").isNotNull() & (F.abs("quantity") < float("inf"))
+    return F.when(usable, F.col("quantity") * F.col("unit_price").cast("double"))
+
+
+def retained_customers(typed: DataFrame) -> DataFrame:
+    """Per month of first order and later month: customers who order, their orders and revenue.
+
+    Names that differ only in case are one customer. Lines are added up per customer, month and
+    order first, so a customer who places most orders brings one row for each of them.
+    """
+    known = typed.where("customer_name IS NOT NULL AND order_date IS NOT NULL")
+    orders = known.groupBy(F.lower("customer_name").alias("customer"), F.trunc("order_date", "month").alias("month"), "order_id").agg(
+        F.sum(_valued()).alias("revenue")
+    )
+    first = orders.groupBy("customer").agg(F.min("month").alias("cohort_month"))
+    return orders.join(first, "customer").groupBy("cohort_month", "month").agg(
+        F.count_distinct("customer").alias("customers"), F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of ``order_lines`` order again in later months."""
+    return retained_customers(typed_lines(read_table(spark, tables_dir, "order_lines")))
+
+
+CUSTOMER_RETENTION_SQL = (
+    "WITH l AS (SELECT *, lower(customer_name) AS customer, CAST(date_trunc('month', order_date) AS DATE) AS month FROM "
+    f"({TYPED_ORDER_LINES_SQL}) WHERE customer_name IS NOT NULL AND order_date IS NOT NULL), "
+    "c AS (SELECT customer, MIN(month) AS cohort_month FROM l GROUP BY 1) "
+    "SELECT cohort_month, month, COUNT(DISTINCT customer) AS customers, COUNT(DISTINCT order_id) AS orders, "
+    f"SUM(quantity * CAST(unit_price AS DOUBLE)) FILTER (WHERE {_VALUED_SQL}) AS revenue FROM l JOIN c USING (customer) GROUP BY 1, 2"
+)
+
+
+def product_pairs(typed: DataFrame) -> DataFrame:
+    """Pairs of products that orders hold together, with how much more often than chance (``lift``)."""
+    scratch_root(typed.sparkSession)
+    held = typed.where("product IS NOT NULL").select("order_id", "product").distinct().checkpoint()
+    orders = held.select("order_id").distinct().count()
+    one, other = (held.select("order_id", F.col("product").alias(f"product_{x}")) for x in "ab")
+    pairs = one.join(other, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
+    counts = held.groupBy("product").agg(F.count("*").alias("held"))
+    for x in "ab":
+        pairs = pairs.join(counts.select(F.col("product").alias(f"product_{x}"), F.col("held").alias(f"orders_{x}")), f"product_{x}")
+    lift = F.col("orders").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products of ``order_lines`` are ordered together."""
+    return product_pairs(typed_lines(read_table(spark, tables_dir, "order_lines")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    f"WITH h AS (SELECT DISTINCT order_id, product FROM ({TYPED_ORDER_LINES_SQL}) WHERE product IS NOT NULL), "
+    "c AS (SELECT product, COUNT(*) AS n FROM h GROUP BY 1), "
+    "p AS (SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS orders FROM h a JOIN h b "
+    "ON a.order_id = b.order_id AND a.product < b.product GROUP BY 1, 2) "
+    "SELECT product_a, product_b, orders, a.n AS orders_a, b.n AS orders_b, "
+    "CAST(orders AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM h) / (CAST(a.n AS DOUBLE) * b.n) AS lift "
+    "FROM p JOIN c a ON a.product = product_a JOIN c b ON b.product = product_b"
+)

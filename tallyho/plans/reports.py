@@ -175,3 +175,22 @@ __all__ = [
     "run_verdicts",
     "scanned_reports",
 ]
+
+
+def failure_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each pipeline's checks began to fail in the stored reports, for how long, and whether they recovered."""
+    return ops.quality_incidents(scanned_reports(spark, tables_dir))
+
+
+FAILURE_INCIDENTS_SQL = (
+    "WITH e AS (SELECT pipeline, path, modified, UNNEST(checks) AS c FROM "
+    f"({SCANNED_REPORTS_SQL}) WHERE readable AND pipeline IS NOT NULL), "
+    "l AS (SELECT pipeline, c.name AS name, path, modified, COALESCE(BOOL_OR(c.status = 'FAILED'), false) AS fails "
+    "FROM e WHERE c.name IS NOT NULL GROUP BY ALL), "
+    "s AS (SELECT *, COUNT(*) FILTER (WHERE NOT fails) OVER (PARTITION BY pipeline, name ORDER BY modified, path "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS series FROM l) "
+    "SELECT pipeline, name, arg_min(path, (modified, path)) FILTER (WHERE fails) AS first_path, "
+    "MIN(modified) FILTER (WHERE fails) AS started, MAX(modified) FILTER (WHERE fails) AS last_failed, "
+    "COUNT(*) FILTER (WHERE fails) AS failures, MAX(modified) FILTER (WHERE NOT fails) AS resolved "
+    "FROM s GROUP BY pipeline, name, series HAVING BOOL_OR(fails)"
+)

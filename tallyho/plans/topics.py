@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.functions.json_codec import encode_json, parse_sales
 from tallyho.operators.preview import preview
-from tallyho.operators.topics import late_messages, message_null_profile, replayed_messages, topic_partition_stats
+from tallyho.operators.topics import (
+    late_messages,
+    message_null_profile,
+    payload_fields,
+    replayed_messages,
+    topic_partition_stats,
+)
 from tallyho.plans.tables import read_table, table_path
 from tallyho.schemas import ENVELOPE_SCHEMA, EVENT_SCHEMA, QUARANTINE_SCHEMA
-from tallyho.session import new_run_dir
+from tallyho.session import new_run_dir, session_with
 from tallyho.sources.files import read_bronze
 from tallyho.sources.topics import FileTopic, read_topic, write_topic
 from tallyho.sources.versions import Sink, SinkTables
@@ -199,3 +205,9 @@ STREAMED_CUSTOMER_TOTALS_SQL = (
     + ") GROUP BY customer"
 )
 
+
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the producers of ``topic_messages`` really send, and in which types."""
+    # Payloads may repeat a name inside a member.
+    lenient = session_with(spark, **{"spark.sql.variant.allowDuplicateKeys": True})
+    return payload_fields(read_table(lenient, tables_dir, "topic_messages"))

@@ -1,5 +1,6 @@
 """Each table query against the SQL statement of its result, on the sf0.01 and odd tables."""
 
+import json
 import os
 
 import pytest
@@ -37,8 +38,11 @@ CASES = [
     (reports.daily_quality_summary, reports.DAILY_QUALITY_SUMMARY_SQL),
     (reports.latest_report_per_job, reports.LATEST_REPORT_PER_JOB_SQL),
     (reports.retried_runs, reports.RETRIED_RUNS_SQL),
+    (reports.failure_incidents, reports.FAILURE_INCIDENTS_SQL),
     (order_lines.typed_order_lines, order_lines.TYPED_ORDER_LINES_SQL),
     (order_lines.monthly_product_revenue, order_lines.MONTHLY_PRODUCT_REVENUE_SQL),
+    (order_lines.customer_retention, order_lines.CUSTOMER_RETENTION_SQL),
+    (order_lines.products_bought_together, order_lines.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (deliveries.deduplicated_sales, deliveries.DEDUPLICATED_SALES_SQL),
     (deliveries.daily_customer_sales, deliveries.DAILY_CUSTOMER_SALES_SQL),
     (deliveries.resent_payloads, deliveries.RESENT_PAYLOADS_SQL),
@@ -55,6 +59,25 @@ def test_query_matches_its_sql(spark, data_root, scale, query, sql):
     assert spark_bag(query(spark, tables_dir)) == duck_bag(tables_dir, sql)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_payload_fields_match_a_strict_parser(spark, data_root, scale):
+    kinds = {str: "string", bool: "boolean", int: "integer", float: "decimal", list: "array", tuple: "object", type(None): "null"}
+    path = os.path.join(data_root, scale, "topic_messages.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {scale} tables")
+    expected = {}
+    for row in spark.read.parquet(path).select("topic", "value", "timestamp").collect():
+        try:
+            value = json.loads((row.value or b"").decode("utf-8", "replace"), object_pairs_hook=tuple)
+        except ValueError:
+            value = None
+        found = {(name, kinds[type(v)]) for name, v in value} if isinstance(value, tuple) else {(None, None)}
+        for field in found:
+            expected.setdefault((row.topic, *field), []).append(row.timestamp)
+    got = sorted(map(tuple, topics.payload_field_profile(spark, os.path.join(data_root, scale)).collect()), key=repr)
+    assert got == sorted(((*key, len(t), min(t), max(t)) for key, t in expected.items()), key=repr)
+
+
 def test_encoded_bronze_round_trips(spark, tables_dir):
     from tallyho.functions import parse_sales
 
