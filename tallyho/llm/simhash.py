@@ -9,6 +9,8 @@ where a radius of four over all 64 bits would visit nearly all of them.
 The upper levels of each tree are built from a bounded sample. Every distinct
 fingerprint is stored in one leaf (a shard) per tree and also sent to the later
 shards that its search radius overlaps; within a shard, all 64 bits are compared.
+Where many fingerprints are alike in a block, their shard is cut into parts, and each pair of
+parts is a task of its own.
 Exact copies share a fingerprint and travel as one. A shard reports its groups as a
 spanning forest, so a large group yields one link per member, not one per pair.
 """
@@ -32,8 +34,13 @@ from tallyho.plans.tables import read_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-#: Distinct fingerprints from which the vantage points and their radii are chosen.
-TREE_SAMPLE = 8192
+#: Distinct fingerprints from which the vantage points and their radii are chosen: this many at
+#: least, and more for deeper trees, up to the larger number.
+TREE_SAMPLE, LARGEST_SAMPLE = 8192, 1 << 18
+#: Fingerprints of one part of a crowded shard.
+PART_ROWS = 1 << 15
+#: The deepest tree; each level more would double its vantage points.
+LARGEST_DEPTH = 16
 #: Fingerprints aimed at per shard; trees get deeper as the corpus grows.
 SHARD_ROWS = 1024
 
@@ -109,27 +116,31 @@ class VantageTree:
         return rows, nodes - (2**self.depth - 1)
 
 
-def shard_links(own: np.ndarray, guests: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the links between a shard's own fingerprints and all that visit it."""
+def shard_links(own: np.ndarray, guests: np.ndarray, max_distance: int, within: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the links of ``own`` fingerprints with ``guests`` and, if ``within``, each other."""
     everyone = np.concatenate([own, guests])
     labels = np.arange(everyone.size)
-    step = max(1, (1 << 21) // everyone.size)
+    step = max(1, (1 << 21) // max(1, everyone.size))
     for at in range(0, own.size, step):
-        close = np.bitwise_count(own[at : at + step, None] ^ everyone[None, at:]) <= max_distance
+        first = at if within else own.size
+        close = np.bitwise_count(own[at : at + step, None] ^ everyone[None, first:]) <= max_distance
         left, right = np.nonzero(close)
+        left, right = left + at, right + first
         apart = left != right
-        merge_labels(labels, left[apart] + at, right[apart] + at)
+        merge_labels(labels, left[apart], right[apart])
     linked = labels != np.arange(everyone.size)
     return everyone[linked], everyone[labels[linked]]
 
 
-def near_links(bits: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def near_links(
+    bits: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: int = SHARD_ROWS, part_rows: int = PART_ROWS
+) -> DataFrame:
     """Links ``(a, b)`` that join every group of near fingerprints among the distinct ``bits(bits)``."""
     masks, radius = bit_blocks(max_distance)
-    depth = max(0, int(np.ceil(np.log2(max(1, bits.count()) / shard_rows))))
-    sample = [r[0] for r in hashed_sample(bits, "bits", TREE_SAMPLE).collect()]
-    sample = np.array(sample, np.int64).view(np.uint64)
-    trees = [VantageTree(sample, mask, min(depth, 16), seed) for seed, mask in enumerate(masks)]
+    depth = min(LARGEST_DEPTH, max(0, int(np.ceil(np.log2(max(1, bits.count()) / shard_rows)))))
+    sample = hashed_sample(bits, "bits", min(LARGEST_SAMPLE, max(TREE_SAMPLE, 32 << depth))).toArrow()["bits"]
+    sample = sample.to_numpy().astype(np.int64).view(np.uint64)
+    trees = [VantageTree(sample, mask, depth, seed) for seed, mask in enumerate(masks)]
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -143,13 +154,27 @@ def near_links(bits: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: in
                 rows, visited = rows[later], visited[later]
                 yield pd.DataFrame({"tree": number, "leaf": visited, "own": visited == leaf[rows], "bits": values[rows]})
 
-    def link(shard: pd.DataFrame) -> pd.DataFrame:
-        values, own = shard["bits"].to_numpy(np.int64).view(np.uint64), shard["own"].to_numpy(bool)
-        a, b = shard_links(values[own], values[~own], max_distance)
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    routed = bits.mapInPandas(route, "tree int, leaf long, own boolean, bits long")
-    return routed.groupBy("tree", "leaf").applyInPandas(link, "a long, b long")
+    def link(tile: pd.DataFrame) -> pd.DataFrame:
+        values, own, part = (tile[c].to_numpy() for c in ("bits", "own", "part"))
+        values, own, low = values.astype(np.int64).view(np.uint64), own.astype(bool), part == tile["low"].iloc[0]
+        found = [shard_links(values[own & low], values[~own & low], max_distance)]
+        if tile["low"].iloc[0] != tile["high"].iloc[0]:
+            # What lies in one part is compared in that part's own tile.
+            found = [shard_links(values[own & low], values[~low], max_distance, within=False)]
+            found += [shard_links(values[own & ~low], values[~own & low], max_distance, within=False)]
+        a, b = (np.concatenate(side).view(np.int64) for side in zip(*found))
+        return pd.DataFrame({"a": a, "b": b})
+
+    shard = ["tree", "leaf"]
+    routed = saved(bits.mapInPandas(route, "tree int, leaf long, own boolean, bits long"), "fingerprint-shards")
+    crowded = routed.groupBy(*shard).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = routed.join(crowded, shard, "left").withColumn("part", F.pmod(F.xxhash64("bits"), parts).cast("int"))
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        *shard, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "own", "bits"
+    )
+    tile = [*shard, "low", "high"]
+    return tiles.repartition(*tile).groupBy(*tile).applyInPandas(link, "a long, b long")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -3,11 +3,13 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyho.llm import packing, pages, quality, repeats, tokens
+from tallyho.llm import packing, pages, quality, repeats, simhash, tokens
+from tallyho.llm.components import connected_components
 
 
 def test_words_end_where_the_tokenizer_ends_them():
@@ -75,3 +77,24 @@ def test_parts_of_an_article(spark, data_root):
 def test_packing_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string").withColumn("pack", F.lit(1))
     assert packing.pack_documents(docs).count() == 0
+
+
+def test_crowded_shards_lose_no_link(spark):
+    rng = np.random.default_rng(7)
+    # Many fingerprints that share a block with all others, and near pairs among them.
+    block = int(rng.integers(0, 2**21))
+    base = (rng.integers(0, 2**43, 700, dtype=np.uint64) << np.uint64(21)) | np.uint64(block)
+    flips = np.array([np.bitwise_or.reduce(np.uint64(1) << rng.choice(64, rng.integers(1, 7), replace=False).astype(np.uint64)) for _ in base])
+    bits = np.unique(np.concatenate([base, base[:300] ^ flips[:300]]))
+    group = np.arange(bits.size)
+    for a in range(bits.size):
+        near = np.flatnonzero(np.bitwise_count(bits[a] ^ bits) <= 4)
+        group[np.isin(group, group[near])] = group[near].min()
+    expected = {frozenset(bits[group == g].view(np.int64).tolist()) for g in set(group) if (group == g).sum() > 1}
+    table = spark.createDataFrame([(int(b),) for b in bits.view(np.int64)], "bits long")
+    for shard_rows, part_rows in ((1024, 1 << 15), (64, 100), (5000, 90)):
+        found = connected_components(simhash.near_links(table, 4, shard_rows, part_rows)).collect()
+        groups = {}
+        for row in found:
+            groups.setdefault(row.component, set()).add(row.node)
+        assert set(map(frozenset, groups.values())) == expected
