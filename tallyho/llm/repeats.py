@@ -154,7 +154,9 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     )
     samples = docs.join(listed, _same_row(docs, listed)).select("text", "runs")
     windows = saved(run_windows(samples, window), "run-windows")
-    counted = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("seen")).where("seen > 1").drop("seen")
+    # Stored before the join, which Spark can then split where one passage has most of the windows.
+    repeated = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("seen")).where("seen > 1")
+    counted = saved(repeated.drop("seen"), "repeated-windows")
     steps = windows.join(counted, ["anchor", "window"]).groupBy("anchor", "span").agg(F.collect_set("step").alias("steps"))
     partly = differing.join(steps, ["anchor", "span"]).select(
         "doc_id",
