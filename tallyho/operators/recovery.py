@@ -21,12 +21,13 @@ def _members(payload: Column) -> Column:
     # An object that repeats a name inside a member has no typed form; its text then tells what a member is.
     values, texts = F.map_values(object_of("variant")), F.map_entries(object_of("string"))
     guessed = lambda text: F.when(text.isNull(), "VOID").when(text.rlike(r"^[\[{]"), "OBJECT").otherwise("STRING")
-    member = lambda entry, i: F.struct(
+    kinds = F.coalesce(F.transform(values, F.schema_of_variant), F.array().cast("array<string>"))
+    member = lambda kind, entry: F.struct(
         F.lower(entry["key"]).alias("key"),
-        F.coalesce(F.schema_of_variant(F.get(values, i)), guessed(entry["value"])).alias("kind"),
+        F.coalesce(kind, guessed(entry["value"])).alias("kind"),
         entry["value"].alias("text"),
     )
-    return F.when(single_json_value(payload), F.transform(texts, member))
+    return F.when(single_json_value(payload), F.zip_with(kinds, texts, member))
 
 
 def legible_sales(messages: DataFrame) -> DataFrame:

@@ -150,8 +150,10 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     """
     payload = F.col("value").cast("string")
     values = F.map_values(F.from_json(payload, "map<string,variant>", STRICT_JSON))
-    member = lambda entry, i: F.struct(entry["key"].alias("field"), _json_type(F.schema_of_variant(F.get(values, i)), entry["value"]).alias("type"))
-    members = F.transform(F.map_entries(F.from_json(payload, "map<string,string>", STRICT_JSON)), member)
+    # Both arrays are made once per payload; inside the function, they would be parsed for each member.
+    kinds = F.coalesce(F.transform(values, F.schema_of_variant), F.array().cast("array<string>"))
+    member = lambda kind, entry: F.struct(entry["key"].alias("field"), _json_type(kind, entry["value"]).alias("type"))
+    members = F.zip_with(kinds, F.map_entries(F.from_json(payload, "map<string,string>", STRICT_JSON)), member)
     none = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("type")))
     listed = F.when(readable_json_object(payload), F.array_distinct(members)).otherwise(none)
     return messages.select("topic", "timestamp", F.inline(listed)).groupBy("topic", "field", "type").agg(
