@@ -3,7 +3,8 @@
 A file is a run of little-endian 16-bit ids; every document ends with a separator id, and no
 index says where. The scan searches blocks of ids for separators, all at once. A document
 that runs past its block ends at the first separator of a later block, which a scan over the
-blocks of its file supplies, together with the number of documents before each block.
+blocks of its file supplies, together with the number of documents before each block. That scan
+sees one short row per block, so a file can be of any size; large ones are read by many tasks.
 
 ``write_token_files`` makes such files. It puts each document's key in front of its ids, as
 ``KEY_IDS`` ids that cannot be taken for a separator, so a count can be traced to its document.
@@ -14,13 +15,16 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tallyho.llm.storage import saved
 from tallyho.plans.tables import read_table
 from tallyho.session import new_run_dir
 
@@ -30,8 +34,10 @@ BLOCK_IDS = 1 << 20
 #: A key is written as five digits of 13 bits, shifted past the ids of special tokens.
 KEY_IDS = 5
 _KEY_BITS, _KEY_SHIFT, _NO_KEY = 13, 1024, 4096
-#: Documents per file, so that a reader can hold a file in memory.
+#: Documents per file; with texts of common length, its ids fit into one range.
 FILE_DOCUMENTS = 10_000
+#: Larger files are read in ranges of this size, each by a task of its own.
+RANGE_BYTES = 64 << 20
 
 
 def default_tokenizer() -> str:
@@ -78,57 +84,97 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     writer.option("lineSep", int(separator).to_bytes(2, "little").decode()).text(path)
 
 
-def scan_block(ids: np.ndarray, first: int, stop: int, separator: int) -> tuple[np.ndarray, np.ndarray]:
-    """Separators in ``ids[first:stop]``, and the starts of documents that follow one (or open the file)."""
-    found = np.flatnonzero(ids[first:stop] == separator) + first
-    starts = found + 1
-    if first == 0:
-        starts = np.append(0, starts)
-    return found, starts[starts < ids.size]
+def scan_block(ids: np.ndarray, first: int, size: int, separator: int, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Separators among the first ``block`` of ``ids``, and the starts of documents that follow one (or open the file).
 
-
-def count_tokens(spark: SparkSession, path: str, separator: int = SEPARATOR, keyed: bool = True, block: int = BLOCK_IDS) -> DataFrame:
+    ``first`` is the position of the block in its file of ``size`` ids; the results count from there.
+    """
+    found = np.flatnonzero(ids[:block] == separator)
+    starts = found + 1 if first else np.append(0, found + 1)
+    return found, starts[starts + first < size]
+
+
+def _read_ranges(spark: SparkSession, path: str, range_bytes: int | None) -> DataFrame:
+    """``(file, size, first, stop, content)``: byte ranges of the files below ``path``; those of large files come without content."""
+    files = spark.read.format("binaryFile").load(path)
+    row = ["path AS file", "length AS size"]
+    if range_bytes is None:
+        return files.selectExpr(*row, "0L AS first", "length AS stop", "content")
+    step = range_bytes // 2 * 2
+    small = files.where(F.col("length") <= step).selectExpr(*row, "0L AS first", "length AS stop", "content")
+    large = files.where(F.col("length") > step).selectExpr(*row, f"explode(sequence(0L, length - 1, {step}L)) AS first")
+    tasks = large.count()
+    if not tasks:
+        return small
+    return small.union(large.repartition(tasks).selectExpr("*", f"least(first + {step}, size) AS stop", "CAST(NULL AS BINARY) AS content"))
+
+
+def count_tokens(
+    spark: SparkSession,
+    path: str,
+    separator: int = SEPARATOR,
+    keyed: bool = True,
+    block: int = BLOCK_IDS,
+    range_bytes: int | None = RANGE_BYTES,
+) -> DataFrame:
     """``(doc_id, n_tokens, file, document, first_id)`` for every document in the flat token files below ``path``.
 
     ``n_tokens`` leaves out the separator and the key; ``document`` counts from 0 in its file, and
     ``first_id`` is the position of its first token there. A last document without a separator
     ends with its file. Without keys (``keyed=False``), ``doc_id`` is null. Empty files have no documents.
+
+    The files are searched at once; what is found lies in the scratch folder. Files above ``range_bytes``
+    are opened by pyarrow, as Spark reads binary files only whole. On storage that pyarrow can't
+    open, pass None; then no file may exceed 2 GB.
     """
     skip = KEY_IDS if keyed else 0
     documents = pa.list_(pa.struct([("doc_id", pa.int64()), ("first_id", pa.int64()), ("stop", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch.column(0), batch.column(1)):
-                ids = np.frombuffer(content.as_buffer(), "<u2")
-                for first in range(0, ids.size, block):
-                    found, starts = scan_block(ids, first, first + block, separator)
-                    stop = np.append(found, -1)[np.searchsorted(found, starts)]
+        for name, size, start, stop, content in (row for batch in batches for row in zip(*batch.columns)):
+            if content.is_valid:
+                source = pa.BufferReader(content.as_buffer())
+            else:
+                system, place = fs.FileSystem.from_uri(quote(name.as_py(), safe="/:@"))
+                source = system.open_input_file(place)
+            size = size.as_py() // 2
+            with source:
+                for first in range(start.as_py() // 2, stop.as_py() // 2, block):
+                    # The key of a document that starts after the block's last id is read too.
+                    last = min(first + block, stop.as_py() // 2)
+                    source.seek(2 * first)
+                    ids = np.frombuffer(source.read_buffer(2 * (min(last + KEY_IDS, size) - first)), "<u2")
+                    found, starts = scan_block(ids, first, size, separator, last - first)
+                    ends = np.append(found + first, -1)[np.searchsorted(found, starts)]
                     keys = read_keys(ids, starts) if keyed else pa.nulls(starts.size, pa.int64())
-                    parts = [keys, pa.array(starts + skip), pa.array(stop, mask=stop < 0)]
+                    parts = [keys, pa.array(starts + first + skip), pa.array(ends, mask=ends < 0)]
                     rows = pa.StructArray.from_arrays(parts, ["doc_id", "first_id", "stop"])
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([name.as_py()]),
-                            pa.array([first // block]),
-                            pa.array([ids.size]),
-                            pa.array([int(found[0]) if found.size else None], pa.int64()),
+                            pa.array([first]),
+                            pa.array([size]),
+                            pa.array([int(found[0]) + first if found.size else None], pa.int64()),
+                            pa.array([starts.size]),
                             pa.ListArray.from_arrays(pa.array([0, starts.size], pa.int32()), rows).cast(documents),
                         ],
-                        ["file", "block", "size", "first_stop", "documents"],
+                        ["file", "block", "size", "first_stop", "n_documents", "documents"],
                     )
 
-    schema = "file string, block long, size long, first_stop long, documents array<struct<doc_id long, first_id long, stop long>>"
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    order = Window.partitionBy("file").orderBy("block")
-    later, earlier = order.rowsBetween(1, Window.unboundedFollowing), order.rowsBetween(Window.unboundedPreceding, -1)
-    stitched = files.mapInArrow(run, schema).select(
+    schema = (
+        "file string, block long, size long, first_stop long, n_documents long, "
+        "documents array<struct<doc_id long, first_id long, stop long>>"
+    )
+    blocks = saved(_read_ranges(spark, path, range_bytes).mapInArrow(run, schema), "token-blocks")
+    others = Window.partitionBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    stitched = blocks.select(
         "file",
-        F.coalesce(F.min("first_stop").over(later), "size").alias("next_stop"),
-        F.coalesce(F.sum(F.size("documents")).over(earlier), F.lit(0)).alias("before"),
-        "documents",
+        "block",
+        F.coalesce(F.min("first_stop").over(others.orderBy(F.desc("block"))), "size").alias("next_stop"),
+        F.coalesce(F.sum("n_documents").over(others.orderBy("block")), F.lit(0)).alias("before"),
     )
-    return stitched.select("file", "next_stop", "before", F.posexplode("documents").alias("place", "found")).select(
+    found = blocks.select("file", "block", "documents").join(stitched, ["file", "block"])
+    return found.select("file", "next_stop", "before", F.posexplode("documents").alias("place", "found")).select(
         "found.doc_id",
         (F.coalesce("found.stop", "next_stop") - F.col("found.first_id")).alias("n_tokens"),
         "file",

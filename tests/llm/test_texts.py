@@ -157,6 +157,22 @@ def test_token_counts_across_blocks(spark, texts, tmp_path, block):
     assert len({(r.file, r.document) for r in found}) == len(rows)
 
 
+@pytest.mark.parametrize("range_bytes, block", [(None, 50), (1001, 7), (3000, 1 << 20), (10**6, 100)])
+def test_one_token_file_is_read_in_ranges(spark, tmp_path, range_bytes, block):
+    rng = np.random.default_rng(4)
+    # Ids made up for the test, with empty documents, a very long one and a last one without a separator.
+    docs = [rng.integers(3, 60_000, n).tolist() for n in [0, 5, 0, 0, 3000, *rng.integers(0, 40, 60).tolist(), 9]]
+    ids = [i for n, doc in enumerate(docs) for i in [*token_files.key_ids(n - 3 if n else None).tolist(), *doc, 2]][:-1]
+    (tmp_path / "ids").mkdir()
+    np.array(ids, "<u2").tofile(tmp_path / "ids" / "a file.bin")
+    (tmp_path / "ids" / "empty.bin").touch()
+    found = token_files.count_tokens(spark, f"{tmp_path}/ids", block=block, range_bytes=range_bytes).collect()
+    expected = [(n, n - 3 if n else None, len(doc)) for n, doc in enumerate(docs)]
+    assert sorted(((r.document, r.doc_id, r.n_tokens) for r in found), key=lambda r: r[0]) == expected
+    plain = token_files.count_tokens(spark, f"{tmp_path}/ids", keyed=False, block=block, range_bytes=range_bytes).collect()
+    assert sorted((r.document, r.doc_id, r.n_tokens) for r in plain) == [(n, None, len(doc) + 5) for n, doc in enumerate(docs)]
+
+
 def test_line_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     evidence, bond = rng.normal(size=4), 0.7
