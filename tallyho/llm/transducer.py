@@ -3,6 +3,7 @@
 The model is compiled into a trie of its pieces, each final state emitting a piece's id;
 characters outside the vocabulary have an arc that emits their bytes. Composing the trie
 with a text gives a lattice, and the encoding is its shortest path in the tropical semiring.
+The model's normaliser is a transducer of its own in front of the trie (``normaliser``).
 
 Arc weights make that path the model's own answer. A unigram model weighs a piece by its
 negative log-probability. A BPE model is given by merges, not by a sum of weights; but a row of
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from tallyho.llm.normaliser import Normaliser
 from tallyho.plans.tables import read_table
 
 BLANK = "▁"
@@ -47,11 +49,13 @@ class PieceTransducer(dict):
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
         normal, spec = model.normalizer_spec, model.trainer_spec
-        if normal.precompiled_charsmap or normal.remove_extra_whitespaces or not normal.escape_whitespaces or spec.treat_whitespace_as_suffix:
-            raise ValueError("only models that leave characters and blanks as they are can be compiled")
+        if not normal.escape_whitespaces or spec.treat_whitespace_as_suffix or any(p.type == p.USER_DEFINED for p in model.pieces):
+            raise ValueError("models with unmarked blanks, blanks after words or user-defined pieces can't be compiled")
+        self._trim = normal.remove_extra_whitespaces
+        self._normalise = Normaliser(normal.precompiled_charsmap, self._trim) if normal.precompiled_charsmap or self._trim else str
         self.prefix = " " if normal.add_dummy_prefix else ""
         self._merging = spec.model_type == spec.BPE
-        self._ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type in (p.NORMAL, p.USER_DEFINED)}
+        self._ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == p.NORMAL}
         self._scores = [p.score for p in model.pieces]
         self._names = [p.piece for p in model.pieces]
         self._unknown = next(i for i, p in enumerate(model.pieces) if p.type == p.UNKNOWN)
@@ -195,10 +199,14 @@ class PieceTransducer(dict):
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        """The packed ids of a whole text; null and empty texts have none."""
+        """The packed ids of a whole text; null and empty texts have none, like those that normalising leaves empty."""
+        if not text:
+            return b""
+        text = self.prefix + self._normalise(text).replace(BLANK, " ")
+        if self._trim:
+            text = text.rstrip(" ")
         if not text:
             return b""
-        text = self.prefix + text.replace(BLANK, " ")
         if "  " in text or text[-1] == " " or text[0] != " ":
             return b"".join([self[w[1:]] if w[0] == " " != w[1:2] else self._compose(w) for w in _BLANKS.findall(text)])
         return b"".join(map(self.__getitem__, text[1:].split(" ")))
@@ -209,6 +217,10 @@ class PieceTransducer(dict):
         within = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         return self._letters[within + np.repeat(self._starts[ids], sizes)].tobytes()
 
+    def spell(self, ids: np.ndarray) -> str:
+        """The text of ``ids``, without the blank that encoding puts in front."""
+        return self.decode(ids).decode(errors="replace").removeprefix(self.prefix) if ids.size else ""
+
 
 def default_model() -> str:
     """The piece model in the folder that ``TOKENIZER_DIR`` names."""
@@ -221,22 +233,28 @@ def transducer(path: str) -> PieceTransducer:
     return PieceTransducer(path)
 
 
-def encode_texts(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``; null and empty texts have no ids."""
+def encode_texts(docs: DataFrame, model: str | None = None, decoded: bool = False) -> DataFrame:
+    """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``; null and empty texts have no ids.
+
+    With ``decoded``, a third column ``text`` holds what the ids spell, as ``decode_ids`` gives it.
+    """
     path = model or default_model()
+    names = ["doc_id", "ids", "text"][: 3 if decoded else 2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = transducer(path).encode
+        machine = transducer(path)
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                found = [encode(t.as_py()) for t in part.column(1)]
+                found = [machine.encode(t.as_py()) for t in part.column(1)]
                 edges = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+                columns = [part.column(0), pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(found), "<i4")))]
+                if decoded:
+                    columns.append(pa.array([machine.spell(np.frombuffer(f, "<i4")) for f in found], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     known = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return known.mapInArrow(run, "doc_id long, ids array<int>")
+    return known.mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_ids(tokens: DataFrame, model: str | None = None) -> DataFrame:
@@ -248,10 +266,7 @@ def decode_ids(tokens: DataFrame, model: str | None = None) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                texts = []
-                for ids in part.column(1):
-                    text = machine.decode(np.asarray(ids.values)) if ids.is_valid and len(ids.values) else b""
-                    texts.append(text.decode(errors="replace").removeprefix(machine.prefix))
+                texts = [machine.spell(np.asarray(ids.values)) if ids.is_valid else "" for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
@@ -259,5 +274,5 @@ def decode_ids(tokens: DataFrame, model: str | None = None) -> DataFrame:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The piece ids of every row of ``documents``, with the digest of the text decoded from them."""
-    tokens = encode_texts(read_table(spark, sf_dir, "documents"))
-    return decode_ids(tokens).select("doc_id", "ids", F.size("ids").alias("n_ids"), F.sha2("text", 256).alias("decoded_sha256"))
+    tokens = encode_texts(read_table(spark, sf_dir, "documents"), decoded=True)
+    return tokens.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from tallyho.llm import packing, quality, repeats, simhash, token_files, tokens, transducer
 from tallyho.llm.components import connected_components
@@ -143,8 +144,34 @@ def test_transducer_matches_the_library(spark, texts):
     for text in samples:
         assert np.frombuffer(machine.encode(text), "<i4").tolist() == library.encode(text)
     docs = spark.createDataFrame(texts, DOCS)
-    decoded = transducer.decode_ids(transducer.encode_texts(docs)).collect()
-    assert sorted((str(r.doc_id), r.text) for r in decoded) == sorted((str(t[0]), t[1] or "") for t in texts)
+    for tokens_and_texts in (transducer.decode_ids(transducer.encode_texts(docs)), transducer.encode_texts(docs, decoded=True)):
+        assert sorted((str(r.doc_id), r.text) for r in tokens_and_texts.collect()) == sorted((str(t[0]), t[1] or "") for t in texts)
+
+
+@pytest.mark.parametrize("rules, trim", [("nmt_nfkc", True), ("nmt_nfkc_cf", False), ("identity", True), ("own", True)])
+def test_models_with_a_normaliser_match_the_library(tmp_path, rules, trim):
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(transducer.default_model(), "rb") as file:
+        model.ParseFromString(file.read())
+    if rules == "own":
+        # Rules made up for the test: th -> z, the -> blank, a -> nothing, o -> two letters, x y -> u.
+        given = [("74 68", "7A"), ("74 68 65", "20"), ("61", ""), ("6F", "65 75"), ("78 20 79", "75")]
+        (tmp_path / "rules.tsv").write_text("".join(f"{a}\t{b}\n" for a, b in given))
+        source = SentencePieceNormalizer(rule_tsv=str(tmp_path / "rules.tsv"))
+    else:
+        source = SentencePieceNormalizer(rule_name=rules)
+    rule_model = sentencepiece_model_pb2.ModelProto()
+    rule_model.ParseFromString(source.serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rule_model.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = trim
+    path = tmp_path / "own.model"
+    path.write_bytes(model.SerializeToString())
+    library, machine = SentencePieceProcessor(model_file=str(path)), transducer.PieceTransducer(str(path))
+    rng = random.Random(2)
+    bits = ["a", "the", "th", "o", "x y", " ", "  ", "\n", "e\u0301", "A\u030a", "\u0301", "½", "ﬁ", "Ｗ", "ß", "각", "각"]
+    bits += ["㍿", "\u3000", "\xa8", "▁", "🙂", "\u200b", "\x01", "ing", ",", "İ", "Σ"]
+    for text in ["", " ", "▁", " ▁ ", "\x01", *("".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(4000))]:
+        assert np.frombuffer(machine.encode(text), "<i4").tolist() == library.encode(text), text
 
 
 @pytest.mark.parametrize("block", [7, 1000, 1 << 20])
