@@ -199,7 +199,7 @@ class PieceTransducer(dict):
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        """The packed ids of a whole text; null and empty texts have none, like those that normalising leaves empty."""
+        """The packed ids of a whole text; null and empty texts have none, nor have those of which trimming leaves nothing."""
         if not text:
             return b""
         text = self.prefix + self._normalise(text).replace(BLANK, " ")
