@@ -1,11 +1,11 @@
 """Large CSV files with line breaks inside quoted fields, read by many tasks.
 
 A task that starts in the middle of a file cannot tell whether it is inside a quoted field. The
-number of quotes before it can: if it is odd, a field is open. So the file is read twice. The
-first pass counts the quotes of each byte range and keeps the incomplete records at its ends,
-once for either state at its start. Running sums over the ranges of a file then say which
-state was right, and join records that cross from one range to the next. The second pass puts the
-lines of each range together to records, which Spark parses as CSV text.
+number of quotes before it can: if it is odd, a field is open. So the file is read three times. The
+first pass counts the quotes of each byte range; running sums over the ranges of a file say which of
+them start or end inside a field. The second pass keeps the incomplete records at the ends of those,
+which are joined where they cross from one range to the next. The third puts the lines of each range
+together to records, which Spark parses as CSV text. Inferring types takes one more.
 
 This needs files as spreadsheets and databases write them (RFC 4180): a field that holds a quote,
 a comma or a line break is quoted, and quotes inside it are doubled. A record that breaks
@@ -14,6 +14,7 @@ these rules fails the read instead of shifting everything after it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,13 @@ from tallyho.session import file_ranges, scratch_root
 #: A record by the rules above; line breaks may stand in quoted fields only.
 WELL_FORMED = r'^(?:"(?:[^"]|"")*"|[^"\n,]*)(?:,(?:"(?:[^"]|"")*"|[^"\n,]*))*\r?$'
 
-_ENDS = "file long, start long, odd int, " + ", ".join(f"head{s} string, tail{s} string, whole{s} boolean, header{s} boolean" for s in (0, 1))
+#: How a record is parsed.
+PARSING = {"escape": '"', "multiLine": "true"}
+
+#: The first line of a record that ends inside a quoted field.
+OPENED = r'^(?:(?:"(?:[^"]|"")*"|[^"\n,]*),)*"(?:[^"]|"")*$'
+
+_ENDS = "file long, start long, head string, tail string, header boolean"
 
 
 class MalformedCsv(ValueError):
@@ -39,8 +46,8 @@ class RecordJoiner:
     """Joins the lines of one byte range to records.
 
     ``head`` is what belongs to a record of an earlier range, ``tail`` the record that is still open
-    at the end. Either is None if there is none. ``whole`` says that no record starts here, and
-    ``header`` that the open record is the first of its file. Empty lines between records are no records.
+    at the end. Either is None if there is none. ``header`` says that the open record is the first of
+    its file. Empty lines between records are no records.
     """
 
     def __init__(self, inside: bool, first: bool, join: bool = True):
@@ -77,9 +84,12 @@ class RecordJoiner:
             records, self._header = records[1:], False
         return records
 
-    def ends(self) -> tuple[str | None, str | None, bool, bool]:
+    def ends(self) -> tuple[str | None, str | None, bool]:
+        """``head``, ``tail`` and ``header``; without a start of a record here, all lines are the head."""
+        if self._started and self._open:
+            _require(self._open[0][:1], OPENED)
         text = _text(self._open) if self._open else None
-        return (text, None, True, False) if not self._started else (self.head, text, False, self._header)
+        return (self.head, text, self._header) if self._started else (text, None, False)
 
 
 def _text(lines: list[pa.Array]) -> str:
@@ -100,65 +110,83 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int]
                 last = key
 
 
-def _range_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each byte range: its quotes, and the ends of its records for either state at its start."""
-    key, joiners, odd = None, (), 0
+def _range_ends(batches: Iterator[pa.RecordBatch], opened: frozenset[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    """One row for each byte range: the ends of its records. Ranges in ``opened`` start inside a field."""
+    key, joiner = None, None
 
     def row() -> pa.RecordBatch:
-        values = [*key, odd % 2, *joiners[0].ends(), *joiners[1].ends()]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), *([pa.string(), pa.string(), pa.bool_(), pa.bool_()] * 2)]
-        names = [f.split()[0] for f in _ENDS.split(", ")]
-        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
+        kinds = {"file": pa.int64(), "start": pa.int64(), "head": pa.string(), "tail": pa.string(), "header": pa.bool_()}
+        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip([*key, *joiner.ends()], kinds.values())], list(kinds))
 
     for place, lines, quotes, new in _ranges(batches):
         if new:
             if key:
                 yield row()
-            key, joiners, odd = place, [RecordJoiner(inside, place[1] == 0, join=False) for inside in (False, True)], 0
-        odd += int(quotes.sum())
-        for joiner in joiners:
-            joiner.add(lines, quotes)
+            key, joiner = place, RecordJoiner(place in opened, place[1] == 0, join=False)
+        joiner.add(lines, quotes)
     if key:
         yield row()
 
 
-def _checked(records: pa.Array) -> pa.Array:
-    """``records`` without the carriage return that ends a line, if their quotes are as they should be."""
-    quoted = records.filter(pc.match_substring(records, '"'))
-    good = pc.match_substring_regex(quoted, WELL_FORMED)
-    if len(quoted) and not pc.all(good).as_py():
-        bad = quoted.filter(pc.invert(good))[0].as_py()
+def _require(texts: pa.Array, pattern: str) -> None:
+    good = pc.match_substring_regex(texts, pattern)
+    if len(texts) and not pc.all(good).as_py():
+        bad = texts.filter(pc.invert(good))[0].as_py()
         raise MalformedCsv(
             f"quotes do not enclose a whole field, so records cannot be told apart: {bad[:200]!r}; "
             "read such files whole, with range_bytes=None"
         )
+
+
+def _checked(records: pa.Array) -> pa.Array:
+    """``records`` without the carriage return that ends a line, if their quotes are as they should be."""
+    _require(records.filter(pc.match_substring(records, '"')), WELL_FORMED)
     returned = pc.ends_with(records, "\r")
     return pc.if_else(returned, pc.utf8_slice_codeunits(records, 0, -1), records) if pc.any(returned).as_py() else records
 
 
-def read_csv_ranges(spark: SparkSession, path: str, range_bytes: int, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read CSV files with a header row in ranges of about ``range_bytes``; without ``schema``, every column is text.
+def _inferred(records: DataFrame, header: T.StructType) -> T.StructType:
+    """``header`` with the types that Spark infers from all ``records``, which stay spread over their tasks."""
+    # The first record says how many columns there are. An empty field in front keeps records of one blank field.
+    first = records.sparkSession.range(1, numPartitions=1).select(F.lit("," * len(header)).alias("record"))
+    texts = first.union(records.select(F.concat(F.lit(","), "record")))
+    # The reader takes a Dataset of strings in Scala and Java only; an RDD from Python would copy each record twice.
+    encoder = records.sparkSession._jvm.org.apache.spark.sql.Encoders.STRING()
+    reader = records.sparkSession._jsparkSession.read().options(PARSING | {"inferSchema": "true"})
+    found = T.StructType.fromJson(json.loads(reader.csv(getattr(texts._jdf, "as")(encoder)).schema().json())).fields[1:]
+    return T.StructType([T.StructField(name, kind.dataType) for name, kind in zip(header.names, found)])
+
+
+def read_csv_ranges(
+    spark: SparkSession, path: str, range_bytes: int, schema: T.StructType | str | None = None, infer: bool = False
+) -> DataFrame:
+    """Read CSV files with a header row in ranges of about ``range_bytes``.
 
+    Without ``schema``, every column is text, or has the type inferred from all rows if ``infer`` is on.
     Rows are those that a reader of whole files gives: fields keep blanks and line breaks, and empty
-    fields are NULL. The first of the two passes runs at once. Lines must end in ``\\n`` or ``\\r\\n``.
+    fields are NULL. All passes but the last run at once. Lines must end in ``\\n`` or ``\\r\\n``.
     """
+    infer = infer and schema is None
     if schema is None:
         header = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         schema = header.option("inferSchema", False).csv(path).schema
-    # A session of its own, with the caller's settings, fixes the ranges for both passes.
+    # A session of its own, with the caller's settings, fixes the ranges for all passes.
     text = file_ranges(spark, range_bytes).read.option("lineSep", "\n").text(path)
     lines = text.select("value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
 
-    # One row per range from here on: what crosses its ends, never its records.
-    scratch_root(spark)
-    ends = lines.mapInArrow(_range_ends, _ENDS).checkpoint()
     before = Window.partitionBy("file").orderBy("start")
-    inside = F.coalesce(F.sum("odd").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 1
-    either = lambda name: F.when(F.col("inside"), F.col(f"{name}1")).otherwise(F.col(f"{name}0")).alias(name)
-    known = ends.withColumn("inside", inside).select("file", "start", "inside", *map(either, ("head", "tail", "whole", "header")))
-    opened = frozenset(map(tuple, known.where("inside").select("file", "start").collect()))
-
-    numbered = known.withColumn("record", F.sum(F.col("tail").isNotNull().cast("int")).over(before))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    counts = lines.groupBy("file", "start").agg(F.sum(quotes).alias("quotes"))
+    inside = F.coalesce(F.sum("quotes").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 1
+    states = counts.select("file", "start", inside.alias("inside"), (F.sum("quotes").over(before) % 2 == 1).alias("open"))
+    crossed = states.where("inside OR open").collect()
+    opened = frozenset((row.file, row.start) for row in crossed if row.inside)
+
+    # One row per range from here on: what crosses its ends, never its records. Most ranges end between two records.
+    scratch_root(spark)
+    cut = lines.where(F.col("start").isin(sorted({row.start for row in crossed})))
+    ends = cut.mapInArrow(lambda batches: _range_ends(batches, opened), _ENDS).checkpoint()
+    numbered = ends.withColumn("record", F.sum(F.col("tail").isNotNull().cast("int")).over(before))
     ended = F.col("record") - F.col("tail").isNotNull().cast("int")
     piece = lambda record, order, text, header: F.struct(record.alias("record"), F.lit(order).alias("order"), text.alias("text"), header.alias("header"))
     pieces = F.array(piece(ended, 0, F.col("head"), F.lit(False)), piece(F.col("record"), 1, F.col("tail"), F.col("header")))
@@ -183,7 +211,9 @@ def read_csv_ranges(spark: SparkSession, path: str, range_bytes: int, schema: T.
             yield pa.RecordBatch.from_arrays([_checked(batch.column(0))], ["record"])
 
     records = lines.mapInArrow(inner, "record string").union(crossing.mapInArrow(checked, "record string"))
-    parsed = records.select(F.from_csv("record", _ddl(schema), {"escape": '"', "multiLine": "true"}).alias("row")).select("row.*")
+    if infer:
+        schema = _inferred(records, schema)
+    parsed = records.select(F.from_csv("record", _ddl(schema), PARSING).alias("row")).select("row.*")
     # An empty table of the caller's session in front makes the result one of that session too.
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in parsed.schema)).union(parsed)
 
