@@ -102,25 +102,39 @@ def _valued() -> Column:
     return F.when(usable, F.col("quantity") * F.col("unit_price").cast("double"))
 
 
-def retained_customers(typed: DataFrame) -> DataFrame:
+def _monthly_lines(typed: DataFrame) -> DataFrame:
+    known = typed.where("customer_name IS NOT NULL AND order_date IS NOT NULL")
+    customer, month = F.lower("customer_name").alias("customer"), F.trunc("order_date", "month").alias("month")
+    return known.select(customer, month, "order_id", _valued().alias("revenue"))
+
+
+def first_order_months(typed: DataFrame) -> DataFrame:
+    """Per ``customer``, a name in lower case, the month of the first order as ``cohort_month``."""
+    return _monthly_lines(typed).groupBy("customer").agg(F.min("month").alias("cohort_month"))
+
+
+def retained_customers(typed: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """Per month of first order and later month: customers who order, their orders and revenue.
 
     Names that differ only in case are one customer. Lines are added up per customer, month and
-    order first, so a customer who places most orders brings one row for each of them.
+    order first, so a customer who places most orders brings one row for each of them. ``first``
+    holds the :func:`first_order_months`, if they can be had more cheaply than from ``typed``.
     """
-    known = typed.where("customer_name IS NOT NULL AND order_date IS NOT NULL")
-    orders = known.groupBy(F.lower("customer_name").alias("customer"), F.trunc("order_date", "month").alias("month"), "order_id").agg(
-        F.sum(_valued()).alias("revenue")
-    )
-    first = orders.groupBy("customer").agg(F.min("month").alias("cohort_month"))
-    return orders.join(first, "customer").groupBy("cohort_month", "month").agg(
+    orders = _monthly_lines(typed).groupBy("customer", "month", "order_id").agg(F.sum("revenue").alias("revenue"))
+    cohorts = first_order_months(typed) if first is None else first
+    return orders.join(cohorts, "customer").groupBy("cohort_month", "month").agg(
         F.count_distinct("customer").alias("customers"), F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue")
     )
 
 
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers of ``order_lines`` order again in later months."""
-    return retained_customers(typed_lines(read_table(spark, tables_dir, "order_lines")))
+    lines = read_table(spark, tables_dir, "order_lines")
+    # Lines of one order stay together while repeated ones are dropped: they compress well side by side, and add up
+    # before they are shuffled again. Name and date spread the lines of an id that many orders share.
+    # First months need no distinct lines, so they are taken from the table as it is.
+    by_order = lines.repartition("order_id", "customer_name", "order_date")
+    return retained_customers(typed_lines(by_order), first_order_months(typed_lines(lines)))
 
 
 CUSTOMER_RETENTION_SQL = (
