sales_ingest_deduplicated: shuffle and keep payload digests as bytes

Symptom: the ingest that lands each message once shuffled 107 MB for a 26 MB table of deliveries.
Evidence: its only shuffle carries one row per delivery, and the largest column of that row was the payload's SHA-256 digest as 64 hexadecimal digits, which hardly compress.
Fix: the digest travels, and is remembered in the stream's state, as its 32 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 556 -> 549 s, shuffle 1.05 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1986 -> 1785 s, shuffle 6.30 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 31 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 524 -> 562 s, shuffle 1.05 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -123,11 +123,11 @@ def once_per_message(deliveries: DataFrame) -> DataFrame:
 
     Deliveries with equal topic, partition, ``message_id`` and payload are one message; without
     an id, those at one offset are. Payloads are parsed first and compared by their SHA-256
-    digests, so only short rows are shuffled.
+    digests, so only short rows are shuffled and kept as state: a digest is 32 bytes, half its hex text.
     """
     numbered = F.col("message_id").isNotNull()
     keyed = deliveries.withColumns(
-        {"digest": F.when(numbered, F.sha2("value", 256)), "lone_offset": F.when(~numbered, F.col("offset"))}
+        {"digest": F.when(numbered, F.unhex(F.sha2("value", 256))), "lone_offset": F.when(~numbered, F.col("offset"))}
     )
     keys = ("topic", "partition", "message_id", "digest", "lone_offset")
     return parse_sales(keyed, keep=keys).dropDuplicates(list(keys)).select("message_id", "customer", "quantity")
