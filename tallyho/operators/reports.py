@@ -85,11 +85,19 @@ def build_report(
     )
 
 
-def readable_json_object(body: Column) -> Column:
-    """True when ``body`` parses as one JSON object (indented or on one line)."""
+def member_texts(body: Column) -> Column:
+    """The top-level members of a JSON object, with their values as text."""
+    return F.from_json(body, "map<string, string>", STRICT_JSON)
+
+
+def readable_json_object(body: Column, texts: Column | None = None) -> Column:
+    """True when ``body`` parses as one JSON object (indented or on one line).
+
+    ``texts`` are its :func:`member_texts`, if the caller has a column of them: it saves a parse.
+    """
     return F.coalesce(
         F.json_object_keys(body).isNotNull()
-        & F.from_json(body, "map<string, string>", STRICT_JSON).isNotNull()
+        & (member_texts(body) if texts is None else texts).isNotNull()
         & single_json_value(body),
         F.lit(False),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.json_codec import STRICT_JSON, parse_sales
-from tallyho.operators.reports import readable_json_object
+from tallyho.operators.reports import member_texts, readable_json_object
 from tallyho.session import scratch_root
 
 
@@ -148,15 +148,18 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     Numbers are ``integer`` if written without fraction and exponent, else ``decimal``. Payloads that are no
     single JSON object count in a row of their own, with NULL ``field`` and ``type``.
     """
-    payload = F.col("value").cast("string")
+    # As a column, the texts are parsed once, although both the check and the types below read them.
+    payload, texts = F.col("payload"), F.col("texts")
+    decoded = messages.select("topic", "timestamp", F.col("value").cast("string").alias("payload"))
+    parsed = decoded.withColumn("texts", member_texts(payload))
     values = F.map_values(F.from_json(payload, "map<string,variant>", STRICT_JSON))
     # Both arrays are made once per payload; inside the function, they would be parsed for each member.
     kinds = F.coalesce(F.transform(values, F.schema_of_variant), F.array().cast("array<string>"))
     member = lambda kind, entry: F.struct(entry["key"].alias("field"), _json_type(kind, entry["value"]).alias("type"))
-    members = F.zip_with(kinds, F.map_entries(F.from_json(payload, "map<string,string>", STRICT_JSON)), member)
+    members = F.zip_with(kinds, F.map_entries(texts), member)
     none = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("type")))
-    listed = F.when(readable_json_object(payload), F.array_distinct(members)).otherwise(none)
-    return messages.select("topic", "timestamp", F.inline(listed)).groupBy("topic", "field", "type").agg(
+    listed = F.when(readable_json_object(payload, texts), F.array_distinct(members)).otherwise(none)
+    return parsed.select("topic", "timestamp", F.inline(listed)).groupBy("topic", "field", "type").agg(
         F.count("*").alias("messages"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")
     )
 
